@@ -63,7 +63,7 @@ def versions(sales_order: DataFrame, hi=None) -> DataFrame:
     return first_captures(sales_order, SALES.columns, hi)
 
 
-def assign_serial_ids(df: DataFrame, group: str, order_key: str, tie: str,
+def assign_serial_ids(df: DataFrame, group: str, order_key: str, tie: str | list[str],
                       start: int | Column = 0, id_column: str = "sales_record_id",
                       bucket_width: int = SERIAL_BUCKET_WIDTH) -> DataFrame:
     """Number rows 1, 2, 3 ... (plus ``start``) in order of ``(group, order_key, tie)``.
@@ -87,7 +87,8 @@ def assign_serial_ids(df: DataFrame, group: str, order_key: str, tie: str,
     offsets = counts.join(totals, group).select(
         group, "_bucket", (F.col("_before_group") + F.col("_before_in_group")).alias("_offset")
     )
-    within = Window.partitionBy(group, "_bucket").orderBy(order_key, tie)
+    ties = [tie] if isinstance(tie, str) else list(tie)
+    within = Window.partitionBy(group, "_bucket").orderBy(order_key, *ties)
     start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         bucketed.join(offsets, [group, "_bucket"])
