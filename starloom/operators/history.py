@@ -28,7 +28,7 @@ def versions_by_check(log: DataFrame, key: str) -> DataFrame:
     """One version per key and check (the last position in the check), with
     its validity interval ``[valid_from, valid_to)`` in check time."""
     in_check = Window.partitionBy(key, CHECKED_AT).orderBy(F.col(ROW_SEQ).desc())
-    by_key = Window.partitionBy(key).orderBy(CHECKED_AT)
+    by_key = Window.partitionBy(key).orderBy("valid_from")
     return (
         log.withColumn("_rn", F.row_number().over(in_check)).where("_rn = 1").drop("_rn", ROW_SEQ)
         .withColumnRenamed(CHECKED_AT, "valid_from")
@@ -64,7 +64,7 @@ def joined_history(child_log: DataFrame, child_key: str, child_ref: str,
               & (F.col("valid_to").isNull() | (F.col("_at") < F.col("valid_to"))), "inner")
         .select(*child_cols, *parent_cols, "_at")
     )
-    nxt = Window.partitionBy(child_key).orderBy("_at")
+    nxt = Window.partitionBy(child_key).orderBy("valid_from")
     return (
         on_child.unionByName(on_parent)
         .withColumnRenamed("_at", "valid_from")

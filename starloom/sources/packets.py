@@ -8,9 +8,8 @@ objects in position order. Its text format: keys in source column order,
 decimals as strings with their scale (``"2.61"``); date text unchanged; and
 every character outside printable ASCII escaped as ``\\uXXXX``.
 
-Packets are written under ``<root>/table_name=<table>/check=<check time>/``.
 A check holding more than ``chunk_rows`` rows is written as several arrays,
-each in ``first_row=<position of its first element>``, so no single task or
+each labelled with the position of its first element, so no single task or
 row ever holds an unbounded check (the first, backfill check is the largest).
 """
 
@@ -80,29 +79,52 @@ def packets(rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     )
 
 
-def write_packets(rows: DataFrame, root: str, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> None:
-    """Write one packet file per table, check and chunk; checks without rows
-    produce nothing. Rewriting a check replaces only that check's folder."""
-    (
-        packets(rows, chunk_rows)
-        .repartition("table_name", "check", "first_row")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("table_name", "check", "first_row")
-        .text(root)
+def write_packets(rows: DataFrame, root: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+                  one_file_per_packet: bool = False) -> None:
+    """Write the packets of ``packet_rows``; checks without rows produce none.
+
+    By default packets are stored one per line, ``<check>\t<first_row>\t<array>``,
+    in text files partitioned by table and month of the check: a check every
+    15 minutes would otherwise create tens of thousands of tiny files a year
+    per table. ``one_file_per_packet`` writes each packet as its own file
+    instead (``table_name=/check=/first_row=``). Rewriting a period replaces
+    only that period's folder.
+    """
+    p = packets(rows, chunk_rows)
+    writer_opts = {"partitionOverwriteMode": "dynamic"}
+    if one_file_per_packet:
+        (p.repartition("table_name", "check", "first_row").write.mode("overwrite").options(**writer_opts)
+         .partitionBy("table_name", "check", "first_row").text(root))
+        return
+    lines = p.select(
+        "table_name", F.substring("check", 1, 7).alias("check_month"), "check", "first_row",
+        F.concat_ws("\t", "check", F.col("first_row").cast("string"), "value").alias("value"),
     )
+    (lines.repartition("table_name", "check_month").sortWithinPartitions("check", "first_row")
+     .select("table_name", "check_month", "value")
+     .write.mode("overwrite").options(**writer_opts).partitionBy("table_name", "check_month").text(root))
 
 
-def read_packet_texts(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Packet files of one table: ``packet`` (its folder name), ``checked_at``,
-    ``first_row`` and the whole ``value`` text."""
+def read_packet_texts(spark: SparkSession, root: str, table: str, one_file_per_packet: bool = False) -> DataFrame:
+    """Packets of one table: ``packet`` (table, check and first position),
+    ``checked_at``, ``first_row`` and the packet's ``value`` text."""
     t = source(table)
-    raw = (
-        spark.read.option("wholetext", True).option("basePath", root)
-        .schema("value string, table_name string, check string, first_row int")
-        .text(root)
-        .where(F.col("table_name") == t.name)
-    )
+    if one_file_per_packet:
+        raw = (
+            spark.read.option("wholetext", True).option("basePath", root)
+            .schema("value string, table_name string, check string, first_row int")
+            .text(root).where(F.col("table_name") == t.name)
+        )
+    else:
+        lines = (
+            spark.read.option("basePath", root).schema("value string, table_name string, check_month string")
+            .text(root).where(F.col("table_name") == t.name)
+            .select("table_name", F.split("value", "\t", 3).alias("_parts"))
+        )
+        raw = lines.select(
+            "table_name", F.col("_parts")[0].alias("check"),
+            F.col("_parts")[1].cast("int").alias("first_row"), F.col("_parts")[2].alias("value"),
+        )
     return raw.select(
         F.concat_ws("/", "table_name", "check", F.col("first_row").cast("string")).alias("packet"),
         F.to_timestamp_ntz(F.col("check"), F.lit(CHECK_LABEL_FORMAT)).alias(CHECKED_AT),
@@ -145,6 +167,7 @@ def import_packets(texts: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def read_packets(spark: SparkSession, root: str, table: str) -> tuple[DataFrame, DataFrame]:
+def read_packets(spark: SparkSession, root: str, table: str,
+                 one_file_per_packet: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read one table's packets under ``root``: (typed rows, rejects)."""
-    return import_packets(read_packet_texts(spark, root, table), table)
+    return import_packets(read_packet_texts(spark, root, table, one_file_per_packet), table)
