@@ -1,19 +1,43 @@
 """DuckDB SQL stating what some jobs return, over the tables registered as
-views under their names (``sales_order``, ``address``, ... , ``txn``).
+views under their stored names (``sales_order``, ``address``, ... , ``txn``,
+``stage_log``).
 
-Tests compare the Spark jobs with these statements. Each file in ``sql/``
-beside this module is named for the job whose result it computes.
+Tests compare the Spark jobs, run with their default parameters, with these
+statements. Each ``sql/<job>.sql`` beside this module computes the result of
+the job of that name. Files starting with ``_`` are shared fragments: ``{star}``
+expands to the warehouse built as one run, ``{run_window}`` to the joined
+dimension rows of the default run window.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+from starloom.functions.currency import iso_4217_pairs
+
+# The default run window of the jobs, as (lo, hi].
+RUN_WINDOW = ("2025-06-01 00:00:00", "2025-07-01 00:00:00")
+
+
+def _text(name: str) -> str:
+    return resources.files("starloom.plans").joinpath("sql", name).read_text(encoding="utf-8")
+
+
+def _fragment(name: str) -> str:
+    lines = [ln for ln in _text(name).splitlines() if not ln.startswith("--")]
+    return "\n".join(lines)
+
 
 def reference_sql() -> dict[str, str]:
-    folder = resources.files("starloom.plans").joinpath("sql")
+    names = ", ".join(f"('{code}', '{name.replace(chr(39), chr(39) * 2)}')" for code, name in iso_4217_pairs())
+    star = _fragment("_star.sql").replace("{currency_names}", names)
+    run_window = _fragment("_run_window.sql").replace("{hi}", RUN_WINDOW[1])
     out = {}
+    folder = resources.files("starloom.plans").joinpath("sql")
     for item in sorted(folder.iterdir(), key=lambda p: p.name):
-        if item.name.endswith(".sql"):
-            out[item.name[:-4]] = item.read_text(encoding="utf-8")
+        if not item.name.endswith(".sql") or item.name.startswith("_"):
+            continue
+        sql = item.read_text(encoding="utf-8")
+        sql = sql.replace("{star}", star).replace("{run_window}", run_window).replace("{lo}", RUN_WINDOW[0])
+        out[item.name[:-4]] = sql
     return out
