@@ -23,11 +23,11 @@ its runtime statistics show to be small and splits skewed parent keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import ts_lit
-from starloom.operators.versions import in_window, latest_row_versions, up_to
+from starloom.operators.versions import in_window, latest_row_versions
 from starloom.schemas import CHECKED_AT, WAREHOUSE
 
 UNDEFINED_LOCATION = "Undefined"
@@ -209,8 +209,6 @@ def upsert(target: DataFrame, delta: DataFrame, key: str, order: Column | None =
     file format; a catalog with ``MERGE`` support can use ``mergeInto`` instead.
     """
     if order is not None:
-        from pyspark.sql import Window
-
         w = Window.partitionBy(key).orderBy(order.desc())
         delta = delta.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     cols = target.columns
@@ -220,6 +218,5 @@ def upsert(target: DataFrame, delta: DataFrame, key: str, order: Column | None =
 __all__ = [
     "cascade_address", "cascade_department", "changed_keys", "counterparty_refresh",
     "default_location", "dim_counterparty", "dim_currency", "dim_design", "dim_location",
-    "dim_payment_type", "dim_staff", "dim_transaction", "joined_refresh", "staff_refresh",
-    "up_to", "upsert",
+    "dim_payment_type", "dim_staff", "dim_transaction", "joined_refresh", "staff_refresh", "upsert",
 ]
