@@ -95,7 +95,7 @@ def joined_refresh(child_log: DataFrame, child_key: str, child_ref: str,
     return kept.join(parent, F.col(child_ref) == F.col(f"p_{parent_key}"), "left")
 
 
-def _counterparty_shape(rows: DataFrame) -> DataFrame:
+def counterparty_shape(rows: DataFrame) -> DataFrame:
     return rows.select(
         "counterparty_id",
         "counterparty_legal_name",
@@ -103,7 +103,7 @@ def _counterparty_shape(rows: DataFrame) -> DataFrame:
     )
 
 
-def _staff_shape(rows: DataFrame) -> DataFrame:
+def staff_shape(rows: DataFrame) -> DataFrame:
     return rows.select(
         "staff_id",
         "first_name",
@@ -121,42 +121,42 @@ def default_location(location: Column) -> Column:
 
 def dim_counterparty(counterparty: DataFrame, address: DataFrame, lo=None, hi=None) -> DataFrame:
     """Counterparties changed in the window, joined to their latest legal address."""
-    return _counterparty_shape(
+    return counterparty_shape(
         joined_refresh(counterparty, "counterparty_id", "legal_address_id", address, "address_id",
                        lo, hi, direct=True, cascaded=False))
 
 
 def cascade_address(counterparty: DataFrame, address: DataFrame, lo, hi=None) -> DataFrame:
     """Unchanged counterparties whose current legal address changed in the window."""
-    return _counterparty_shape(
+    return counterparty_shape(
         joined_refresh(counterparty, "counterparty_id", "legal_address_id", address, "address_id",
                        lo, hi, direct=False, cascaded=True))
 
 
 def counterparty_refresh(counterparty: DataFrame, address: DataFrame, lo=None, hi=None) -> DataFrame:
     """Direct and cascaded counterparty rows of the window, each key once."""
-    return _counterparty_shape(
+    return counterparty_shape(
         joined_refresh(counterparty, "counterparty_id", "legal_address_id", address, "address_id",
                        lo, hi))
 
 
 def dim_staff(staff: DataFrame, department: DataFrame, lo=None, hi=None) -> DataFrame:
     """Staff changed in the window, joined to their latest department."""
-    return _staff_shape(
+    return staff_shape(
         joined_refresh(staff, "staff_id", "department_id", department, "department_id",
                        lo, hi, direct=True, cascaded=False))
 
 
 def cascade_department(staff: DataFrame, department: DataFrame, lo, hi=None) -> DataFrame:
     """Unchanged staff whose current department changed in the window."""
-    return _staff_shape(
+    return staff_shape(
         joined_refresh(staff, "staff_id", "department_id", department, "department_id",
                        lo, hi, direct=False, cascaded=True))
 
 
 def staff_refresh(staff: DataFrame, department: DataFrame, lo=None, hi=None) -> DataFrame:
     """Direct and cascaded staff rows of the window, each key once."""
-    return _staff_shape(
+    return staff_shape(
         joined_refresh(staff, "staff_id", "department_id", department, "department_id", lo, hi))
 
 

@@ -25,7 +25,7 @@ from starloom.operators import quality as Q
 from starloom.operators import versions as V
 from starloom.plans import pipeline as P
 from starloom.plans.snapshots import SnapshotTable
-from starloom.plans.star import build_dimension_deltas, build_star
+from starloom.plans.star import build_star, star_dimensions
 from starloom.plans.warehouse import Warehouse
 from starloom.schemas import CHECKED_AT, SOURCE_ORDER, source
 from starloom.session import work_dir
@@ -172,13 +172,13 @@ def conform_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_keys_and_nulls(spark: SparkSession, source_dir: str, hi=None) -> DataFrame:
     logs = Logs(spark, source_dir)
-    dims = build_dimension_deltas(logs, None, hi)
+    dims = star_dimensions(logs, hi)
     return C.check_keys_and_nulls(dims, FA.fact_delta(logs["sales_order"], None, hi))
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str, hi=None) -> DataFrame:
     logs = Logs(spark, source_dir)
-    dims = build_dimension_deltas(logs, None, hi)
+    dims = star_dimensions(logs, hi)
     sales = V.up_to(logs["sales_order"], hi).select(*source("sales_order").columns).distinct()
     return C.check_foreign_keys(sales, dims)
 

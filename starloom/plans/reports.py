@@ -17,32 +17,32 @@ def star(spark: SparkSession, source_dir: str, hi=None) -> Star:
 
 def sales_by_country(spark: SparkSession, source_dir: str, hi=None) -> DataFrame:
     s = star(spark, source_dir, hi)
-    return A.sales_by_country(s.fact_current, s.dims["dim_location"], s.dims["dim_currency"])
+    return A.sales_by_country(s.current_facts(), s.dims["dim_location"], s.dims["dim_currency"])
 
 
 def top_designs_by_country(spark: SparkSession, source_dir: str, hi=None) -> DataFrame:
     s = star(spark, source_dir, hi)
-    return A.top_designs_by_country(s.fact_current, s.dims["dim_location"], s.dims["dim_design"])
+    return A.top_designs_by_country(s.current_facts(), s.dims["dim_location"], s.dims["dim_design"])
 
 
 def top_staff_by_revenue(spark: SparkSession, source_dir: str, hi=None, currency_code: str = "GBP") -> DataFrame:
     s = star(spark, source_dir, hi)
-    return A.top_staff_by_revenue(s.fact_current, s.dims["dim_staff"], s.dims["dim_currency"], currency_code)
+    return A.top_staff_by_revenue(s.current_facts(), s.dims["dim_staff"], s.dims["dim_currency"], currency_code)
 
 
 def sales_by_month(spark: SparkSession, source_dir: str, hi=None) -> DataFrame:
     s = star(spark, source_dir, hi)
-    return A.sales_by_month(s.fact_current, s.dim_date, s.dims["dim_currency"])
+    return A.sales_by_month(s.current_facts(), s.dim_date, s.dims["dim_currency"])
 
 
 def sales_by_department(spark: SparkSession, source_dir: str, hi=None) -> DataFrame:
     s = star(spark, source_dir, hi)
-    return A.sales_by_department(s.fact_current, s.dims["dim_staff"], s.dims["dim_currency"])
+    return A.sales_by_department(s.current_facts(), s.dims["dim_staff"], s.dims["dim_currency"])
 
 
 def sales_by_counterparty(spark: SparkSession, source_dir: str, hi=None) -> DataFrame:
     s = star(spark, source_dir, hi)
-    return A.sales_by_counterparty(s.fact_current, s.dims["dim_counterparty"], s.dims["dim_currency"])
+    return A.sales_by_counterparty(s.current_facts(), s.dims["dim_counterparty"], s.dims["dim_currency"])
 
 
 def order_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
