@@ -35,7 +35,7 @@ from starloom.operators.checks import AGREED_DATE_COLUMNS
 from starloom.operators.facts import DELTA_COLUMNS, assign_serial_ids, fact_columns
 from starloom.operators.versions import first_captures, in_window, up_to
 from starloom.plans.star import rejection_reasons
-from starloom.plans.warehouse import DIMENSIONS, Warehouse, run_id
+from starloom.plans.warehouse import DIMENSIONS, TABLES, Warehouse, run_id
 from starloom.schemas import CHECKED_AT, ROW_SEQ, SOURCE_ORDER, SOURCES, STAR_SOURCES, WAREHOUSE, source
 from starloom.sources.extract import DEFAULT_WATERMARK, extract_window
 from starloom.sources.logs import Logs
@@ -265,10 +265,12 @@ class DeltaStore:
 
 
 def transform_batch(logs: Logs, lo, hi, store: DeltaStore | None = None,
-                    changed: dict[str, bool] | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+                    changed: dict[str, bool] | None = None,
+                    report: bool = True) -> tuple[DataFrame | None, dict[str, DataFrame]]:
     """Build the star deltas of ``(lo, hi]``, write each non-empty one for the
     run, and report which have rows. Returns the manifest (six rows, the five
-    dimensions and the fact) and the written deltas (as read back)."""
+    dimensions and the fact) and the written deltas (as read back). Without a
+    store the deltas stay lazy, and ``report=False`` skips counting them."""
     spark = logs.spark
     deltas = star_deltas(logs, lo, hi, changed)
     counts: dict[str, int] = {}
@@ -279,8 +281,11 @@ def transform_batch(logs: Logs, lo, hi, store: DeltaStore | None = None,
             if counts[target]:
                 written[target] = store.read(target, hi)
         else:
-            counts[target] = df.count()
+            if report:
+                counts[target] = df.count()
             written[target] = df
+    if store is None and not report:
+        return None, written
     manifest = [(t, counts.get(t, 0), counts.get(t, 0) > 0, _dt(lo), _dt(hi)) for t in STAR_TARGETS]
     if store is not None:
         store.commit(manifest)
@@ -360,21 +365,21 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
         loaded = int(obs.get["n"])
         bad = judged.where(F.size("reasons") > 0).drop("is_new")
         rejects.append(_reject_rows("fact_sales_order", bad, "sales_order_id"))
-        assigned = numbered.agg(F.max("sales_record_id")).collect()[0][0]
-        next_id = max(next_id, int(assigned or next_id))
         stats["fact_sales_order"] = [loaded, 0]
     else:
         stats["fact_sales_order"] = [0, 0]
 
     if rejects:
         all_rejects = reduce(lambda a, b: a.unionByName(b), rejects)
-        rejected_rows, obs = _count_and(all_rejects, "rejects")
-        wh.write_run("rejects", rejected_rows, hi)
-        counts = {r["table_name"]: r["n"] for r in
-                  spark.read.parquet(wh.path("rejects")).where(F.col("run") == this_run)
-                  .groupBy("table_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+        obs = Observation("rejects")
+        per_table = [F.sum(F.when(F.col("table_name") == n, 1).otherwise(0)).alias(n) for n in stats]
+        wh.write_run("rejects", all_rejects.observe(obs, *per_table), hi)
+        counts = obs.get
         for name in stats:
-            stats[name][1] = int(counts.get(name, 0))
+            stats[name][1] = int(counts.get(name) or 0)
+    if fact_delta is not None:
+        # Every new version took an id, accepted or not.
+        next_id += stats["fact_sales_order"][0] + stats["fact_sales_order"][1]
 
     rows_after = _rows_after(wh, this_run, last)
     wh.publish(lo, hi, [(n, rows_after[n], stats[n][0], stats[n][1]) for n in DIMENSIONS + ["fact_sales_order"]],
@@ -383,12 +388,12 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
 
 
 def _rows_after(wh: Warehouse, through_run: int, last) -> dict[str, int]:
-    out = {}
-    for name in DIMENSIONS:
-        out[name] = wh.dimension(name, through_run).count()
-    out["fact_sales_order"] = wh._runs("fact_sales_order", WAREHOUSE["fact_sales_order"].schema,
-                                       through_run).count()
-    return out
+    """Rows of every table including ``through_run``, counted in one job."""
+    parts = [wh.dimension(name, through_run).agg(F.count(F.lit(1)).alias("n"))
+             .select(F.lit(name).alias("t"), "n") for name in DIMENSIONS]
+    parts.append(wh._runs("fact_sales_order", WAREHOUSE["fact_sales_order"].schema, through_run)
+                 .agg(F.count(F.lit(1)).alias("n")).select(F.lit("fact_sales_order").alias("t"), "n"))
+    return {r["t"]: int(r["n"]) for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
 
 
 def summary_of(wh: Warehouse) -> DataFrame:
@@ -397,7 +402,7 @@ def summary_of(wh: Warehouse) -> DataFrame:
     last = wh.last_commit()
     if last is None:
         return wh.spark.createDataFrame([], SUMMARY_SCHEMA)
-    return wh.commits().where(F.col("run_id") == F.lit(last.run_id)).select(
+    return wh.commits().where((F.col("run_id") == F.lit(last.run_id)) & F.col("table_name").isin(TABLES)).select(
         "table_name", "rows_after", "loaded", "rejected")
 
 
@@ -419,7 +424,7 @@ def run_window(logs: Logs, wh: Warehouse, lo, hi, deltas_root: str | None = None
     if wh.is_committed(hi):
         return LoadResult(summary_of(wh), skipped=True)
     store = DeltaStore(logs.spark, deltas_root) if deltas_root else None
-    _, deltas = transform_batch(logs, lo, hi, store, changed)
+    _, deltas = transform_batch(logs, lo, hi, store, changed, report=False)
     return load_batch(wh, deltas, lo, hi)
 
 

@@ -79,6 +79,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._last: Commit | None = None
         self._created = False
+        self._compacted: dict[str, int | None] = {}
 
     # Paths and commit log -------------------------------------------------
 
@@ -110,8 +111,7 @@ class Warehouse:
         calendar.write.mode("overwrite").parquet(self.path("dim_date"))
         empty = {n: WAREHOUSE[n].schema for n in TABLES}
         for name, schema in empty.items():
-            for folder in ([name, f"{name}_base"] if name in DIMENSIONS else [name]):
-                self._empty(schema).write.mode("overwrite").partitionBy("run").parquet(self.path(folder))
+            self._empty(schema).write.mode("overwrite").partitionBy("run").parquet(self.path(name))
         self._empty(REJECT_SCHEMA).write.mode("overwrite").partitionBy("run").parquet(self.path("rejects"))
         self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("overwrite").parquet(self.path("_commits"))
         self._created = True
@@ -171,15 +171,23 @@ class Warehouse:
         newest published run (after the last compaction's base, if any).
         ``through_run`` also includes a run being loaded but not yet published."""
         t = WAREHOUSE[name]
-        deltas = self._runs(name, t.schema, through_run)
-        base = self._runs(f"{name}_base", t.schema, through_run)
-        latest_base = base.agg(F.max("run")).scalar()
-        rows = base.where(F.col("run") == latest_base).unionByName(
-            deltas.where(F.col("run") > F.coalesce(latest_base, F.lit(-1)))
-        )
+        rows = self._runs(name, t.schema, through_run)
+        base_run = self._compacted.get(name) if name in self._compacted else self._base_run(name)
+        if base_run is not None:
+            base = self._runs(f"{name}_base", t.schema, through_run).where(F.col("run") == base_run)
+            rows = base.unionByName(rows.where(F.col("run") > F.lit(base_run)))
         w = Window.partitionBy(t.key).orderBy(F.col("run").desc())
         return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*t.columns)
 
+    def _base_run(self, name: str) -> int | None:
+        """The run of the newest compacted base of a dimension, if any; the
+        commit log records compactions as rows named ``<dimension>_base``."""
+        row = (self.commits().where(F.col("table_name") == f"{name}_base")
+               .agg(F.max("run_id")).collect())
+        value = row[0][0] if row else None
+        self._compacted[name] = value
+        return value
+
     def fact(self) -> DataFrame:
         """Every published fact version."""
         return self._runs("fact_sales_order", WAREHOUSE["fact_sales_order"].schema).drop("run")
@@ -213,7 +221,10 @@ class Warehouse:
         last = self.last_commit()
         if last is None:
             return
+        rows = self.dimension(name).count()
         self.write_run(f"{name}_base", self.dimension(name), last.hi)
+        self.publish(last.lo, last.hi, [(f"{name}_base", rows, rows, 0)], last.next_record_id)
+        self._compacted.pop(name, None)
 
 
 def _as_dt(v):
