@@ -334,7 +334,9 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
     last = wh.last_commit()
     if last is not None and run_id(hi) <= last.run_id:
         return LoadResult(summary_of(wh), skipped=True)
+    created_now = not wh.exists()
     wh.create(dim_date(spark, calendar_start, calendar_end))
+    calendar_rows = (calendar_end - calendar_start).days + 1
     this_run = run_id(hi)
     stats: dict[str, list[int]] = {}
     rejects: list[DataFrame] = []
@@ -382,8 +384,9 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
         next_id += stats["fact_sales_order"][0] + stats["fact_sales_order"][1]
 
     rows_after = _rows_after(wh, this_run, last)
-    wh.publish(lo, hi, [(n, rows_after[n], stats[n][0], stats[n][1]) for n in DIMENSIONS + ["fact_sales_order"]],
-               next_id)
+    published = [(n, rows_after[n], stats[n][0], stats[n][1]) for n in DIMENSIONS + ["fact_sales_order"]]
+    published.append(("dim_date", calendar_rows, calendar_rows if created_now else 0, 0))
+    wh.publish(lo, hi, published, next_id)
     return LoadResult(summary_of(wh), skipped=False)
 
 
@@ -402,7 +405,7 @@ def summary_of(wh: Warehouse) -> DataFrame:
     last = wh.last_commit()
     if last is None:
         return wh.spark.createDataFrame([], SUMMARY_SCHEMA)
-    return wh.commits().where((F.col("run_id") == F.lit(last.run_id)) & F.col("table_name").isin(TABLES)).select(
+    return wh.commits().where((F.col("run_id") == F.lit(last.run_id)) & F.col("table_name").isin(TABLES + ["dim_date"])).select(
         "table_name", "rows_after", "loaded", "rejected")
 
 
@@ -443,10 +446,7 @@ def initial_backfill(logs: Logs, wh: Warehouse, hi, deltas_root: str | None = No
     Returns one row per warehouse table: ``table_name``, ``rows``, ``rejected``."""
     hi = _dt(hi) if hi is not None else newest_check(logs)
     run_window(logs, wh, None, hi, deltas_root)
-    rows = [("dim_date", wh.dim_date().count(), 0)]
-    summary = summary_of(wh).select(F.col("table_name"), F.col("rows_after").alias("rows"), "rejected")
-    cal = wh.spark.createDataFrame(rows, "table_name string, rows long, rejected long")
-    return summary.unionByName(cal)
+    return summary_of(wh).select(F.col("table_name"), F.col("rows_after").alias("rows"), "rejected")
 
 
 def catch_up(logs: Logs, wh: Warehouse, ends: list, deltas_root: str | None = None) -> DataFrame:
@@ -462,6 +462,4 @@ def catch_up(logs: Logs, wh: Warehouse, ends: list, deltas_root: str | None = No
 
 def table_rows(wh: Warehouse) -> DataFrame:
     """Rows of every warehouse table as published."""
-    summary = summary_of(wh).select("table_name", F.col("rows_after").alias("rows"))
-    cal = wh.spark.createDataFrame([("dim_date", wh.dim_date().count())], "table_name string, rows long")
-    return summary.unionByName(cal)
+    return summary_of(wh).select("table_name", F.col("rows_after").alias("rows"))

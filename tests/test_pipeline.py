@@ -129,3 +129,25 @@ def test_error_windows_count_each_event_once(spark, small):
     lines = jobs.stage_log(spark, small)
     doubled = lines.unionByName(lines)
     assert Q.error_windows(doubled).exceptAll(Q.error_windows(lines)).count() == 0
+
+
+def test_history_equals_one_refresh_per_check(spark, small):
+    """Brute force: run the refresh for every check of both logs in turn."""
+    from starloom.operators import dimensions as D
+    from starloom.operators import history as Hi
+
+    logs = Logs(spark, small)
+    cp, ad = logs["counterparty"], logs["address"]
+    checks = sorted({r[0] for r in cp.select("checked_at").union(ad.select("checked_at")).distinct().collect()})
+    expected = []
+    prev = None
+    for c in checks:
+        for r in D.counterparty_refresh(cp, ad, prev, c).collect():
+            expected.append((r["counterparty_id"], c) + tuple(r)[1:])
+        prev = c
+    got = Hi.counterparty_history(cp, ad)
+    rows = [(r["counterparty_id"], r["valid_from"]) + tuple(r)[3:] for r in got.collect()]
+    assert sorted(rows, key=str) == sorted(expected, key=str)
+    current = got.where("valid_to IS NULL").drop("valid_from", "valid_to")
+    full = D.dim_counterparty(cp, ad)
+    assert current.exceptAll(full).count() == 0 and full.exceptAll(current).count() == 0
