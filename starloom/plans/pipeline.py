@@ -22,6 +22,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -340,13 +341,17 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
     this_run = run_id(hi)
     stats: dict[str, list[int]] = {}
     rejects: list[DataFrame] = []
+    # Judged rows feed both the table write and the rejects write; they are
+    # kept for the duration of the load (recomputed from lineage if lost).
+    held: list[DataFrame] = []
 
     for name in DIMENSIONS:
         delta = deltas.get(name)
         if delta is None:
             stats[name] = [0, 0]
             continue
-        judged = dimension_rejections(name, delta)
+        judged = dimension_rejections(name, delta).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(judged)
         accepted, obs = _count_and(judged.where(F.size("reasons") == 0).select(*WAREHOUSE[name].columns), name)
         wh.write_run(name, accepted, hi)
         rejects.append(_reject_rows(name, judged.where(F.size("reasons") > 0), WAREHOUSE[name].key))
@@ -358,7 +363,9 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
     if fact_delta is not None:
         new = fact_delta.where("is_new")
         numbered = assign_serial_ids(new, "first_checked_at", "sales_order_id", "first_row_seq", start=next_id)
-        judged = rejection_reasons(numbered, dims_now, calendar_start, calendar_end)
+        judged = rejection_reasons(numbered, dims_now, calendar_start, calendar_end).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        held.append(judged)
         accepted = judged.where(F.size("reasons") == 0).select(
             "sales_record_id",
             *[date_from_text(c).alias(c) if c in AGREED_DATE_COLUMNS else F.col(c) for c in DELTA_COLUMNS])
@@ -387,6 +394,8 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
     published = [(n, rows_after[n], stats[n][0], stats[n][1]) for n in DIMENSIONS + ["fact_sales_order"]]
     published.append(("dim_date", calendar_rows, calendar_rows if created_now else 0, 0))
     wh.publish(lo, hi, published, next_id)
+    for df in held:
+        df.unpersist()
     return LoadResult(summary_of(wh), skipped=False)
 
 

@@ -78,6 +78,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._last: Commit | None = None
+        self._last_known = False
         self._created = False
         self._compacted: dict[str, int | None] = {}
 
@@ -100,19 +101,16 @@ class Warehouse:
             raise
 
     def create(self, calendar: DataFrame) -> "Warehouse":
-        """Create the empty, typed warehouse tables, load the calendar, and
-        create the commit log last. An existing warehouse is left as it is.
+        """Load the calendar and create the (empty) commit log, once. An
+        existing warehouse is left as it is.
 
-        Tables written empty with their declared schema can be read before any
-        run has loaded them.
+        The other tables are typed by their declared schemas and come into
+        being with the first run that writes them; before that, reading one
+        gives an empty table of its schema.
         """
         if self.exists():
             return self
         calendar.write.mode("overwrite").parquet(self.path("dim_date"))
-        empty = {n: WAREHOUSE[n].schema for n in TABLES}
-        for name, schema in empty.items():
-            self._empty(schema).write.mode("overwrite").partitionBy("run").parquet(self.path(name))
-        self._empty(REJECT_SCHEMA).write.mode("overwrite").partitionBy("run").parquet(self.path("rejects"))
         self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("overwrite").parquet(self.path("_commits"))
         self._created = True
         return self
@@ -127,7 +125,7 @@ class Warehouse:
 
     def last_commit(self) -> Commit | None:
         """The newest published run (a one-row aggregate reaches the driver)."""
-        if self._last is not None:
+        if self._last_known:
             return self._last
         if not self.exists():
             return None
@@ -136,7 +134,9 @@ class Warehouse:
             .agg(F.max("next_record_id").alias("next_record_id"))
             .orderBy(F.col("run_id").desc()).limit(1).collect()
         )
+        self._last_known = True
         if not row:
+            self._last = None
             return None
         r = row[0]
         self._last = Commit(r["run_id"], r["lo"], r["hi"], r["next_record_id"])
@@ -154,7 +154,7 @@ class Warehouse:
         ]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path("_commits"))
-        self._last = None
+        self._last, self._last_known = None, False
 
     # Reading published tables ----------------------------------------------
 
@@ -163,7 +163,14 @@ class Warehouse:
         if through_run is None:
             last = self.last_commit()
             through_run = last.run_id if last else -1
-        df = self.spark.read.schema(full).parquet(self.path(name))
+        if through_run < 0:
+            return self.spark.createDataFrame([], full)
+        try:
+            df = self.spark.read.schema(full).parquet(self.path(name))
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e):
+                return self.spark.createDataFrame([], full)
+            raise
         return df.where(F.col("run") <= F.lit(through_run))
 
     def dimension(self, name: str, through_run: int | None = None) -> DataFrame:
@@ -181,12 +188,16 @@ class Warehouse:
 
     def _base_run(self, name: str) -> int | None:
         """The run of the newest compacted base of a dimension, if any; the
-        commit log records compactions as rows named ``<dimension>_base``."""
-        row = (self.commits().where(F.col("table_name") == f"{name}_base")
-               .agg(F.max("run_id")).collect())
-        value = row[0][0] if row else None
-        self._compacted[name] = value
-        return value
+        commit log records compactions as rows named ``<dimension>_base``.
+        One small query reads the bases of all dimensions."""
+        if self.last_commit() is None:
+            return None
+        rows = (self.commits().where(F.col("table_name").endswith("_base"))
+                .groupBy("table_name").agg(F.max("run_id").alias("r")).collect())
+        found = {r["table_name"][: -len("_base")]: r["r"] for r in rows}
+        for dim in DIMENSIONS:
+            self._compacted[dim] = found.get(dim)
+        return self._compacted.get(name)
 
     def fact(self) -> DataFrame:
         """Every published fact version."""
