@@ -19,6 +19,8 @@ repeats the same window, and a window already published is a no-op.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -79,6 +81,16 @@ def _dt(v) -> dt.datetime | None:
     return dt.datetime.fromisoformat(str(v))
 
 
+def in_parallel(tasks: dict[str, Callable[[], object]], workers: int = 4) -> dict[str, object]:
+    """Run independent Spark actions (one table each) from a few driver
+    threads, so that small jobs share the cluster instead of queueing."""
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 def _count_and(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("n")), obs
@@ -160,12 +172,14 @@ def ingest_batch(source_tables: Logs, log: ChangeLog, hi, tables: list[str] | No
     lo = log.watermark() or DEFAULT_WATERMARK
     names = tables or SOURCE_ORDER
     manifest = []
+    def ingest_one(name: str) -> int:
+        rows, obs = _count_and(capture(extract_window(source_tables[name], name, lo, hi), name, hi), name)
+        log.write_run(name, rows, hi)
+        return int(obs.get["n"])
+
+    counts = in_parallel({n: (lambda n=n: ingest_one(n)) for n in names}) if hi > lo else {}
     for name in names:
-        n = 0
-        if hi > lo:
-            rows, obs = _count_and(capture(extract_window(source_tables[name], name, lo, hi), name, hi), name)
-            log.write_run(name, rows, hi)
-            n = int(obs.get["n"])
+        n = counts.get(name, 0)
         manifest.append((source(name).name, n, n > 0, lo, hi))
     if hi > lo:
         log.commit(manifest)
@@ -276,17 +290,14 @@ def transform_batch(logs: Logs, lo, hi, store: DeltaStore | None = None,
     deltas = star_deltas(logs, lo, hi, changed)
     counts: dict[str, int] = {}
     written: dict[str, DataFrame] = {}
-    for target, df in deltas.items():
-        if store is not None:
-            counts[target] = store.write(target, df, hi)
-            if counts[target]:
-                written[target] = store.read(target, hi)
-        else:
-            if report:
-                counts[target] = df.count()
-            written[target] = df
-    if store is None and not report:
-        return None, written
+    if store is not None:
+        counts = in_parallel({t: (lambda t=t, df=df: store.write(t, df, hi)) for t, df in deltas.items()})
+        written = {t: store.read(t, hi) for t in deltas if counts[t]}
+    else:
+        written = dict(deltas)
+        if not report:
+            return None, written
+        counts = in_parallel({t: df.count for t, df in deltas.items()})
     manifest = [(t, counts.get(t, 0), counts.get(t, 0) > 0, _dt(lo), _dt(hi)) for t in STAR_TARGETS]
     if store is not None:
         store.commit(manifest)
@@ -345,17 +356,17 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
     # kept for the duration of the load (recomputed from lineage if lost).
     held: list[DataFrame] = []
 
-    for name in DIMENSIONS:
-        delta = deltas.get(name)
-        if delta is None:
-            stats[name] = [0, 0]
-            continue
-        judged = dimension_rejections(name, delta).persist(StorageLevel.MEMORY_AND_DISK)
+    def load_dimension(name: str) -> int:
+        judged = dimension_rejections(name, deltas[name]).persist(StorageLevel.MEMORY_AND_DISK)
         held.append(judged)
         accepted, obs = _count_and(judged.where(F.size("reasons") == 0).select(*WAREHOUSE[name].columns), name)
         wh.write_run(name, accepted, hi)
         rejects.append(_reject_rows(name, judged.where(F.size("reasons") > 0), WAREHOUSE[name].key))
-        stats[name] = [int(obs.get["n"]), 0]
+        return int(obs.get["n"])
+
+    loaded = in_parallel({n: (lambda n=n: load_dimension(n)) for n in DIMENSIONS if deltas.get(n) is not None})
+    for name in DIMENSIONS:
+        stats[name] = [loaded.get(name, 0), 0]
 
     dims_now = {name: wh.dimension(name, this_run) for name in DIMENSIONS}
     next_id = last.next_record_id if last else 0
