@@ -14,11 +14,12 @@ operator, :func:`joined_refresh`:
 Taking the latest child before matching means a child that moved away from a
 changed parent is not revived with an old row.
 
-Plans: the latest-version windows shuffle on each table's own key. The kept
-children are the directly changed ones plus a semi join of the unchanged ones
-against the (small) set of changed parents, so the final join's child side is
-the delta, not the whole table; adaptive execution broadcasts whichever side
-its runtime statistics show to be small and splits skewed parent keys.
+Plans: the latest-version windows shuffle on each table's own key. For a
+bounded run window, each log is first filtered by a semi join against the
+small set of keys the window touches, so a run shuffles and ranks only the
+rows of affected keys, not the whole history; adaptive execution broadcasts
+whichever side its runtime statistics show to be small and splits skewed
+parent keys.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.time import ts_lit
-from starloom.operators.versions import in_window, latest_row_versions
+from starloom.operators.versions import in_window, latest_row_versions, up_to
 from starloom.schemas import CHECKED_AT, WAREHOUSE
 
 UNDEFINED_LOCATION = "Undefined"
@@ -53,11 +54,15 @@ def _latest_changed(log: DataFrame, key: str, lo, hi) -> DataFrame:
     """Latest version as of ``hi`` of each key captured in the window.
 
     A key captured in the window has its latest version (as of ``hi``) in the
-    window, so filtering the latest version on ``checked_at > lo`` selects
-    exactly the changed keys without a second pass.
+    window. For a bounded window only those keys' rows are ranked: the log is
+    filtered map-side by a semi join against the window's (small) key set
+    before the per-key window shuffles anything.
     """
-    latest = latest_row_versions(log, key, hi)
-    return latest if lo is None else latest.where(F.col(CHECKED_AT) > ts_lit(lo))
+    if lo is None:
+        return latest_row_versions(log, key, hi)
+    keys = in_window(log, lo, hi).select(key).distinct()
+    rows = up_to(log, hi).join(keys, key, "left_semi")
+    return latest_row_versions(rows, key).where(F.col(CHECKED_AT) > ts_lit(lo))
 
 
 def joined_refresh(child_log: DataFrame, child_key: str, child_ref: str,
@@ -69,27 +74,39 @@ def joined_refresh(child_log: DataFrame, child_key: str, child_ref: str,
     ``direct`` keeps children changed in the window; ``cascaded`` keeps
     unchanged children whose current parent changed in the window. The result
     has the child's columns and the parent's columns prefixed ``p_``.
+
+    For a bounded window only the keys the window touches are ranked: the
+    children changed in it, the children that ever pointed at a parent
+    changed in it, and the parents those children point at now. Each key set
+    is small and filters its log by a semi join before the per-key window.
     """
-    latest_child = latest_row_versions(child_log, child_key, hi)
-    latest_parent = latest_row_versions(parent_log, parent_key, hi)
-    lo_ts = None if lo is None else ts_lit(lo)
-
-    parts = []
-    if direct:
-        parts.append(latest_child if lo_ts is None else latest_child.where(F.col(CHECKED_AT) > lo_ts))
-    if cascaded and lo_ts is not None:
-        changed_parents = latest_parent.where(F.col(CHECKED_AT) > lo_ts).select(
-            F.col(parent_key).alias(child_ref)
-        )
-        parts.append(
-            latest_child.where(F.col(CHECKED_AT) <= lo_ts).join(changed_parents, child_ref, "left_semi")
-        )
-    if not parts:
-        kept = latest_child.limit(0)
+    if lo is None:
+        latest_child = latest_row_versions(child_log, child_key, hi)
+        latest_parent = latest_row_versions(parent_log, parent_key, hi)
+        kept = latest_child if direct else latest_child.limit(0)
     else:
-        kept = parts[0]
-        for p in parts[1:]:
-            kept = kept.unionByName(p)
+        lo_ts = ts_lit(lo)
+        child_rows, parent_rows = up_to(child_log, hi), up_to(parent_log, hi)
+        changed_parents = in_window(parent_log, lo, hi).select(F.col(parent_key).alias(child_ref)).distinct()
+        wanted = []
+        if direct:
+            wanted.append(in_window(child_log, lo, hi).select(child_key))
+        if cascaded:
+            wanted.append(child_rows.join(changed_parents, child_ref, "left_semi").select(child_key))
+        child_keys = wanted[0]
+        for w in wanted[1:]:
+            child_keys = child_keys.unionByName(w)
+        latest_child = latest_row_versions(child_rows.join(child_keys.distinct(), child_key, "left_semi"), child_key)
+        parent_keys = latest_child.select(F.col(child_ref).alias(parent_key)).where(
+            F.col(parent_key).isNotNull()).distinct()
+        latest_parent = latest_row_versions(parent_rows.join(parent_keys, parent_key, "left_semi"), parent_key)
+        changed = F.col(CHECKED_AT) > lo_ts
+        parent_changed = F.col(f"p_{CHECKED_AT}") > lo_ts
+        keep = (changed if direct else F.lit(False)) | (
+            (~changed & parent_changed.isNotNull() & parent_changed) if cascaded else F.lit(False))
+        parent = latest_parent.select([F.col(c).alias(f"p_{c}") for c in latest_parent.columns])
+        joined = latest_child.join(parent, F.col(child_ref) == F.col(f"p_{parent_key}"), "left")
+        return joined.where(keep)
 
     parent = latest_parent.select([F.col(c).alias(f"p_{c}") for c in latest_parent.columns])
     return kept.join(parent, F.col(child_ref) == F.col(f"p_{parent_key}"), "left")
