@@ -8,12 +8,15 @@ For catalogs that support ``MERGE``, ``DataFrame.mergeInto`` replaces this.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.warehouse import run_id
 
-POINTER_SCHEMA = "snapshot long"
+POINTER_SCHEMA = "snapshot long, folder string"
 
 
 class SnapshotTable:
@@ -24,24 +27,32 @@ class SnapshotTable:
     def _pointers(self) -> DataFrame:
         return self.spark.read.schema(POINTER_SCHEMA).parquet(f"{self.root}/_current")
 
-    def current_id(self) -> int | None:
+    def current_folder(self) -> str | None:
+        """Folder of the newest published snapshot (the latest ``as_of``, then
+        the latest publication)."""
         try:
-            return self._pointers().agg(F.max("snapshot")).collect()[0][0]
-        except Exception as e:
+            rows = self._pointers().orderBy(F.col("snapshot").desc(), F.col("folder").desc()).limit(1).collect()
+        except AnalysisException as e:
             if "PATH_NOT_FOUND" in str(e):
                 return None
             raise
+        return rows[0]["folder"] if rows else None
+
+    def publish(self, df: DataFrame, as_of) -> str:
+        """Write ``df`` as a new snapshot for ``as_of`` and make it current.
 
-    def publish(self, df: DataFrame, as_of) -> int:
-        """Write ``df`` as the snapshot for ``as_of`` and make it current."""
+        Every publication writes a folder of its own, so a snapshot that is
+        being read is never overwritten; an unfinished write is never pointed at.
+        """
         sid = run_id(as_of)
-        df.write.mode("overwrite").parquet(f"{self.root}/snapshot={sid}")
-        self.spark.createDataFrame([(sid,)], POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(
+        folder = f"snapshot={sid}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        self.spark.createDataFrame([(sid, folder)], POINTER_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_current")
-        return sid
+        return folder
 
     def current(self) -> DataFrame:
-        sid = self.current_id()
-        if sid is None:
+        folder = self.current_folder()
+        if folder is None:
             raise ValueError(f"no snapshot published under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/snapshot={sid}")
+        return self.spark.read.parquet(f"{self.root}/{folder}")

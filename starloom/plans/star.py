@@ -21,7 +21,7 @@ from starloom.functions.currency import currency_names
 from starloom.functions.dates import date_from_text, is_invalid_date_text
 from starloom.operators import dimensions as D
 from starloom.operators.calendar import DEFAULT_END, DEFAULT_START, dim_date
-from starloom.operators.checks import AGREED_DATE_COLUMNS, reference_flags, valid_rows
+from starloom.operators.checks import AGREED_DATE_COLUMNS, reference_flags
 from starloom.operators.facts import (
     DELTA_COLUMNS, assign_serial_ids, fact_columns, fact_current, fact_delta, versions,
 )

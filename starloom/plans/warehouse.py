@@ -110,8 +110,8 @@ class Warehouse:
         """
         if self.exists():
             return self
-        calendar.write.mode("overwrite").parquet(self.path("dim_date"))
-        self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("overwrite").parquet(self.path("_commits"))
+        calendar.write.mode("ignore").parquet(self.path("dim_date"))
+        self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(self.path("_commits"))
         self._created = True
         return self
 

@@ -151,3 +151,18 @@ def test_history_equals_one_refresh_per_check(spark, small):
     current = got.where("valid_to IS NULL").drop("valid_from", "valid_to")
     full = D.dim_counterparty(cp, ad)
     assert current.exceptAll(full).count() == 0 and full.exceptAll(current).count() == 0
+
+
+def test_dimension_upsert_equals_a_full_build_and_replays_unchanged(spark, small, scratch):
+    lo, hi = "2025-06-01 00:00:00", "2025-07-01 00:00:00"
+    got = jobs.dimension_upsert(spark, small, lo, hi, out_dir=f"{scratch}/u")
+    full = jobs.dim_counterparty(spark, small, None, hi)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+    from starloom.operators import dimensions as D
+    from starloom.plans.snapshots import SnapshotTable
+
+    table = SnapshotTable(spark, f"{scratch}/u")
+    delta = jobs.counterparty_refresh(spark, small, lo, hi)
+    table.publish(D.upsert(table.current(), delta, "counterparty_id"), hi)
+    again = table.current()
+    assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
