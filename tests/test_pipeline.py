@@ -111,10 +111,14 @@ def test_stream_error_windows_equal_batch(spark, small, scratch):
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
-def test_stream_star_equals_backfill(spark, small, scratch):
+def test_stream_star_equals_backfill_and_restarts_without_reapplying(spark, small, scratch):
     got = counts(S.stream_star(spark, small, f"{scratch}/star"))
     full = counts(jobs.initial_backfill(spark, small, out_dir=f"{scratch}/full"))
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in full.items()}
+    runs = Warehouse(spark, f"{scratch}/star/warehouse").commits().select("run_id").distinct().count()
+    again = counts(S.stream_star(spark, small, f"{scratch}/star"))
+    assert again == got
+    assert Warehouse(spark, f"{scratch}/star/warehouse").commits().select("run_id").distinct().count() == runs
 
 
 def test_report_plans_stay_in_the_jvm_and_push_filters(spark, small):
