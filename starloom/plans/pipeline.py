@@ -439,16 +439,41 @@ def newest_check(logs: Logs, tables: list[str] | None = None) -> dt.datetime:
     return reduce(lambda a, b: a.unionByName(b), parts).agg(F.max("m")).collect()[0][0]
 
 
+# Runs a dimension may accumulate as per-run partitions before they are folded
+# into a base snapshot: a day of 15-minute runs.
+COMPACT_EVERY = 96
+
+
 def run_window(logs: Logs, wh: Warehouse, lo, hi, deltas_root: str | None = None,
-               changed: dict[str, bool] | None = None) -> LoadResult:
-    """Transform and load the captures of ``(lo, hi]`` of ``logs`` into ``wh``."""
+               changed: dict[str, bool] | None = None, compact_every: int = COMPACT_EVERY) -> LoadResult:
+    """Transform and load the captures of ``(lo, hi]`` of ``logs`` into ``wh``,
+    then compact the dimensions if ``compact_every`` runs have accumulated."""
     hi = _dt(hi) if hi is not None else newest_check(logs)
     wh.create(dim_date(logs.spark))
     if wh.is_committed(hi):
         return LoadResult(summary_of(wh), skipped=True)
     store = DeltaStore(logs.spark, deltas_root) if deltas_root else None
     _, deltas = transform_batch(logs, lo, hi, store, changed, report=False)
-    return load_batch(wh, deltas, lo, hi)
+    result = load_batch(wh, deltas, lo, hi)
+    maybe_compact(wh, compact_every)
+    return result
+
+
+def maybe_compact(wh: Warehouse, every: int) -> bool:
+    """Fold every dimension's per-run partitions into a base snapshot once
+    ``every`` runs were published since the last fold, so reading a dimension
+    never resolves more than ``every`` runs of deltas."""
+    if not every:
+        return False
+    base = wh._base_run(DIMENSIONS[0])
+    pending = (wh.commits().where(F.col("table_name").isin(TABLES))
+               .where(F.col("run_id") > F.lit(base if base is not None else -1))
+               .select("run_id").distinct().count())
+    if pending < every:
+        return False
+    for name in DIMENSIONS:
+        wh.compact(name)
+    return True
 
 
 def scheduled_run(source_tables: Logs, log: ChangeLog, wh: Warehouse, hi, deltas_root: str) -> DataFrame:

@@ -170,3 +170,18 @@ def test_dimension_upsert_equals_a_full_build_and_replays_unchanged(spark, small
     table.publish(D.upsert(table.current(), delta, "counterparty_id"), hi)
     again = table.current()
     assert again.exceptAll(full).count() == 0 and full.exceptAll(again).count() == 0
+
+
+def test_compacted_dimensions_read_the_same(spark, small, scratch):
+    logs = Logs(spark, small)
+    plain, folded = Warehouse(spark, f"{scratch}/plain"), Warehouse(spark, f"{scratch}/folded")
+    lo = None
+    for hi in ENDS:
+        P.run_window(logs, plain, lo, hi, compact_every=0)
+        P.run_window(logs, folded, lo, hi, compact_every=2)
+        lo = hi
+    assert folded.commits().where(F.col("table_name").endswith("_base")).count() > 0
+    for name in ["dim_counterparty", "dim_staff", "dim_location"]:
+        a, b = plain.dimension(name), Warehouse(spark, f"{scratch}/folded").dimension(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert counts(P.table_rows(plain)) == counts(P.table_rows(folded))
