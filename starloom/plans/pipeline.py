@@ -103,7 +103,8 @@ class ChangeLog(Logs):
     """The append-only change log written by ingest, under ``root``.
 
     ``<root>/<log name>/run=<id>/`` holds one run's captures; ``<root>/_manifests``
-    holds one file per committed run. Reads see committed runs only.
+    holds one file per committed run. Reads see committed runs only: partitions
+    of a stopped attempt stay invisible even after later runs commit.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -134,7 +135,9 @@ class ChangeLog(Logs):
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
                 return self.spark.createDataFrame([], t.log_schema)
             raise
-        return df.where(F.col("run") <= F.lit(run_id(mark))).drop("run")
+        committed = self.manifests().select(
+            F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', hi)").alias("run")).distinct()
+        return df.join(F.broadcast(committed), "run", "left_semi").drop("run")
 
     def write_run(self, table: str, rows: DataFrame, hi) -> None:
         (
@@ -478,11 +481,21 @@ def maybe_compact(wh: Warehouse, every: int) -> bool:
 
 def scheduled_run(source_tables: Logs, log: ChangeLog, wh: Warehouse, hi, deltas_root: str) -> DataFrame:
     """Ingest, transform and load one run ending at ``hi``; stages whose inputs
-    did not change do nothing. Returns the load summary with ``hi``."""
-    lo = log.watermark()
+    did not change do nothing. Returns the load summary with ``hi``.
+
+    The load window starts at the warehouse's last published run, not at the
+    change log's watermark: if a load failed after its ingest committed, the
+    next run transforms and loads both windows' captures.
+    """
+    last = wh.last_commit() if wh.exists() else None
+    watermark = log.watermark()
     manifest = ingest_batch(source_tables, log, hi)
     changed = {r["table_name"]: r["has_new_rows"] for r in manifest.collect()}
-    result = run_window(log, wh, lo, hi, deltas_root, changed)
+    lo = last.hi if last is not None else None
+    # A warehouse behind the change log still owes earlier captures, so this
+    # run's flags alone cannot tell which targets may be skipped.
+    lagging = watermark is not None and (lo is None or lo < watermark)
+    result = run_window(log, wh, lo, hi, deltas_root, None if lagging else changed)
     return result.summary.withColumn("hi", ts_lit(hi))
 
 

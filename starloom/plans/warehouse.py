@@ -158,12 +158,24 @@ class Warehouse:
 
     # Reading published tables ----------------------------------------------
 
+    def published_runs(self, loading: int | None = None) -> DataFrame:
+        """Ids of the published runs, plus ``loading`` (a run being loaded).
+
+        One row per run (a few tens of thousands a year), so it is broadcast
+        to select partitions: partitions of a stopped attempt are never read,
+        whatever runs are published after it.
+        """
+        runs = self.commits().select(F.col("run_id").alias("run")).distinct()
+        if loading is not None:
+            runs = runs.unionByName(self.spark.createDataFrame([(loading,)], "run long")).distinct()
+        return runs
+
     def _runs(self, name: str, schema: T.StructType, through_run: int | None = None) -> DataFrame:
+        """Partitions of ``name`` from published runs (and, when given, from the
+        run ``through_run`` being loaded; later published runs are left out)."""
         full = T.StructType(list(schema.fields) + [T.StructField("run", T.LongType(), True)])
-        if through_run is None:
-            last = self.last_commit()
-            through_run = last.run_id if last else -1
-        if through_run < 0:
+        last = self.last_commit()
+        if last is None and through_run is None:
             return self.spark.createDataFrame([], full)
         try:
             df = self.spark.read.schema(full).parquet(self.path(name))
@@ -171,7 +183,10 @@ class Warehouse:
             if "PATH_NOT_FOUND" in str(e):
                 return self.spark.createDataFrame([], full)
             raise
-        return df.where(F.col("run") <= F.lit(through_run))
+        runs = self.published_runs(through_run)
+        if through_run is not None:
+            df = df.where(F.col("run") <= F.lit(through_run))
+        return df.join(F.broadcast(runs), "run", "left_semi")
 
     def dimension(self, name: str, through_run: int | None = None) -> DataFrame:
         """The current rows of a dimension: for each key, its row from the

@@ -185,3 +185,42 @@ def test_compacted_dimensions_read_the_same(spark, small, scratch):
         a, b = plain.dimension(name), Warehouse(spark, f"{scratch}/folded").dimension(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert counts(P.table_rows(plain)) == counts(P.table_rows(folded))
+
+
+def test_partitions_of_a_stopped_attempt_stay_hidden_after_later_runs(spark, small, scratch):
+    logs = Logs(spark, small)
+    clean, broken = Warehouse(spark, f"{scratch}/clean"), Warehouse(spark, f"{scratch}/broken")
+    for wh in (clean, broken):
+        P.run_window(logs, wh, None, ENDS[0])
+    # An attempt at (ENDS[0], ENDS[1]] stops after writing; the next run covers (ENDS[0], ENDS[2]].
+    _, deltas = P.transform_batch(logs, ENDS[0], ENDS[1])
+    broken.write_run("dim_counterparty", deltas["dim_counterparty"].limit(1), ENDS[1])
+    broken.write_run("fact_sales_order", broken.fact().limit(3), ENDS[1])
+    for wh in (clean, broken):
+        P.run_window(logs, wh, ENDS[0], ENDS[2])
+    assert counts(P.table_rows(broken)) == counts(P.table_rows(clean))
+    assert broken.fact().exceptAll(clean.fact()).count() == 0
+    source = Logs(spark, small)
+    log = P.ChangeLog(spark, f"{scratch}/log")
+    P.ingest_batch(source, log, ENDS[0])
+    log.write_run("sales_order", source["sales_order"].limit(5), ENDS[1])
+    P.ingest_batch(source, log, ENDS[2])
+    expected = extract_window(source["sales_order"], "sales_order", hi=ENDS[2])
+    got = log["sales_order"].drop("checked_at", "row_seq")
+    assert got.count() == expected.count()
+
+
+def test_a_scheduled_run_after_a_failed_load_covers_both_windows(spark, small, scratch):
+    source = Logs(spark, small)
+    log, wh = P.ChangeLog(spark, f"{scratch}/log"), Warehouse(spark, f"{scratch}/wh")
+    P.scheduled_run(source, log, wh, ENDS[0], f"{scratch}/d")
+    P.ingest_batch(source, log, ENDS[1])  # its load never ran
+    P.scheduled_run(source, log, wh, ENDS[2], f"{scratch}/d")
+    clean_log, clean = P.ChangeLog(spark, f"{scratch}/log2"), Warehouse(spark, f"{scratch}/wh2")
+    for hi in ENDS:
+        P.scheduled_run(source, clean_log, clean, hi, f"{scratch}/d2")
+    for name in ["dim_counterparty", "dim_staff", "dim_location", "dim_design", "dim_currency"]:
+        a, b = wh.dimension(name), clean.dimension(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    assert wh.fact().count() + wh.rejects().where("table_name = 'fact_sales_order'").count() == \
+        clean.fact().count() + clean.rejects().where("table_name = 'fact_sales_order'").count()
