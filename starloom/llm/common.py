@@ -46,7 +46,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread:
     found = F.col("_top").isNotNull()
     # Rows that have their group already get a key of their own kind, which matches nothing.
     dealt = first.withColumns({
-        "_deal": F.when(found, spread.cast(groups.schema[key].dataType)).otherwise(F.col(key)),
+        "_deal": F.when(found, spread.cast("string").cast(groups.schema[key].dataType)).otherwise(F.col(key)),
         "_done": found.cast("int"),
     })
     both = dealt.join(rest, (F.col("_deal") == F.col("_key")) & (F.col("_done") == F.col("_found")), "left")

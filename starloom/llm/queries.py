@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact, mixing, personal, secrets
+from starloom.llm import exact, fingerprints, mixing, personal, secrets, similar
 from starloom.llm.common import table
 from starloom.llm.spans import listed, number_of
 
@@ -59,3 +59,22 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), *[number_of(F.col("spans"), k).alias(f"n_{k}") for k in ("email", "ip", "card", "phone")],
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
         F.transform("spans", lambda x: x["score"]).alias("scores"))
+
+
+def edit_likeness(versions: DataFrame) -> DataFrame:
+    """Fingerprints of texts and of their edited versions, and how alike they are.
+
+    ``versions`` has ``doc_id``, ``text``, ``edited`` and ``next``, the text of the following document.
+    """
+    marked = fingerprints.fingerprinted(
+        versions.withColumns({"n_chars": F.length(F.coalesce("text", F.lit(""))).cast("long"), "edited_sha256": F.sha2("edited", 256)}),
+        {"text": "fingerprint", "edited": "edited_fingerprint", "next": "next_fingerprint"})
+    return marked.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, and to how many documents it is similar."""
+    return similar.similar_documents(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
