@@ -6,10 +6,12 @@ production parameters, and returns one row per input row unless it says otherwis
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import exact, fingerprints, mixing, personal, secrets, similar
+from starloom.llm import byte_bpe, exact, fingerprints, mixing, personal, secrets, similar
 from starloom.llm.common import table
 from starloom.llm.spans import listed, number_of
 
@@ -78,3 +80,15 @@ def edit_likeness(versions: DataFrame) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, and to how many documents it is similar."""
     return similar.similar_documents(table(spark, folder, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's tokens and of the text decoded from them.
+
+    ``tokenizers`` is the folder of the vocabulary; unless given, TOKENIZER_DIR names it.
+    """
+    ranks = byte_bpe.read_ranks(spark, f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    both = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents"), ranks), ranks)
+    return both.select(F.col("id").alias("doc_id"), F.size("tokens").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
