@@ -6,14 +6,18 @@ production parameters, and returns one row per input row unless it says otherwis
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, exact, fingerprints, mixing, personal, secrets, similar
+from starloom.llm import byte_bpe, chat, exact, fingerprints, mixing, personal, secrets, similar, warc
+from starloom.llm.chat import turns_of, unescaped
 from starloom.llm.common import table
 from starloom.llm.spans import listed, number_of
+from starloom.session import work_dir
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +96,33 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     return both.select(F.col("id").alias("doc_id"), F.size("tokens").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives written from the pages hold: a response or a revisit for each page."""
+    archives = work_dir(spark, "archives")
+    index = warc.write_archives(table(spark, folder, "pages"), archives)
+    found = warc.read_archives(index, archives)
+    return found.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def transcripts(turns: DataFrame) -> DataFrame:
+    """What the transcripts of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) hold, read back from them."""
+    def read(batches):
+        for batch in batches:
+            rows = []
+            for conversation, text, loss in zip(*(batch.column(c).to_pylist() for c in ("conversation", "formatted", "loss")), strict=True):
+                said = turns_of(text)
+                learnt = "".join(unescaped(text[x["start"]: x["end"]]) for x in loss)
+                rows.append((conversation, len(said), _sha256("".join(f"{role}\n{words}\n" for role, words in said)),
+                             len(learnt), _sha256(learnt), len(text)))
+            yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], pa.schema(
+                [(n, pa.string() if n.endswith("sha256") else pa.int64()) for n in names]))
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    schema = ", ".join(f"{n} {'string' if n.endswith('sha256') else 'long'}" for n in names)
+    return chat.transcripts(chat.in_turn(turns)).mapInArrow(read, schema)
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
