@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, chat, exact, fingerprints, mixing, personal, secrets, similar, warc
+from starloom.llm import byte_bpe, chat, exact, fingerprints, mixing, personal, quality, secrets, similar, warc
 from starloom.llm.chat import turns_of, unescaped
 from starloom.llm.common import table
 from starloom.llm.spans import listed, number_of
@@ -126,3 +126,12 @@ def transcripts(turns: DataFrame) -> DataFrame:
 
 def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are good, judged by their texts, sources and languages."""
+    return _judged(table(spark, folder, "documents"), table(spark, folder, "labels")).withColumnRenamed("id", "doc_id")
+
+
+def _judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return quality.quality(docs, labels, host_col="source", path_col="lang")

@@ -40,7 +40,7 @@ class NgramHasher:
             powers[0] = 1
             np.cumprod(powers, out=powers)
 
-    def _words(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def words(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A hash per word of the texts that end at ``ends`` in ``data``, and each text's number of words."""
         if len(data) > len(self.up):
             self._reach(len(data))
@@ -68,7 +68,7 @@ class NgramHasher:
         at = 0
         while at < len(texts):
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + CHUNK, "right")) - 1)
-            words, counts = self._words(data[bounds[at]: bounds[to]], bounds[at + 1: to + 1] - bounds[at])
+            words, counts = self.words(data[bounds[at]: bounds[to]], bounds[at + 1: to + 1] - bounds[at])
             grams = words.copy()
             for k in range(1, self.n):
                 grams[: max(0, len(words) - k)] *= U64(BASE)
