@@ -31,6 +31,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without(rows: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` whose ``id_col`` isn't an ``id`` of ``gone``."""
+    return rows.join(gone.select(F.col("id").alias("_gone")), F.col(id_col) == F.col("_gone"), "left_anti")
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: Column) -> DataFrame:
     """Left join of ``rows`` to ``groups``, which has one row per ``key`` and its number of rows in ``size``.
 

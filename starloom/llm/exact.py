@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import join_groups, sieve, sift, texts, written
+from starloom.llm.common import join_groups, sieve, sift, texts, without, written
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix: int = 256) -> DataFrame:
@@ -35,6 +35,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text stays under a larger id; all columns are kept."""
-    gone = exact_duplicates(docs, id_col, text_col).where("id != keep_id").select(F.col("id").alias(id_col))
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose text stays under a larger id; all columns are kept.
+
+    Of rows with equal ids and texts one stays.
+    """
+    gone = exact_duplicates(docs, id_col, text_col).where("id != keep_id").select("id")
+    return without(docs, gone, id_col).dropDuplicates([id_col, text_col])

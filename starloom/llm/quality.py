@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import join_groups, written
+from starloom.llm.common import join_groups, without, written
 from starloom.llm.shingles import NgramHasher
 
 # Shares of a text's bytes that the classifier uses.
@@ -130,3 +130,8 @@ def quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col
     # The classifier starts from the labels' rate; the site's takes its place.
     posterior = 1 / (1 + F.exp(-(logit(F.col("evidence")) - logit(F.lit(base)) + logit(F.col("site_rate")))))
     return rated.withColumn("posterior", posterior).select("id", "evidence", "site_rate", "posterior", (F.col("posterior") >= 0.5).alias("good"))
+
+
+def without_bad(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **columns) -> DataFrame:
+    """``docs`` without those that ``quality`` finds bad; all columns are kept."""
+    return without(docs, quality(docs, labels, id_col=id_col, **columns).where("not good"), id_col)
