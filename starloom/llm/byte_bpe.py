@@ -3,6 +3,7 @@ r"""Byte-level BPE by a shuffle of distinct words: each is encoded once, its ids
 from __future__ import annotations
 
 import base64
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.common import written
+from starloom.session import work_dir
 
 # Unicode white space; \s in Java is ASCII only.
 SPACE = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -62,8 +63,8 @@ def coded(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBa
         while at < len(batch):
             to = max(at + 1, int(np.searchsorted(ends, ends[at] + BLOCK, "right")) - 1)
             ids, lists = batch.column(0).slice(at, to - at), batch.column(1).slice(at, to - at)
-            words = lists.flatten().cast(pa.large_binary()).dictionary_encode()
-            codes, known = np.asarray(words.indices), words.dictionary
+            words = lists.flatten().dictionary_encode()
+            codes, known = np.asarray(words.indices), words.dictionary.cast(pa.large_binary())
             often = np.argsort(-np.bincount(codes, minlength=len(known)), kind="stable")
             rank = np.empty(len(often), dtype=np.uint32)
             rank[often] = np.arange(len(often), dtype=np.uint32)
@@ -82,6 +83,9 @@ def coded(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBa
                 pa.list_(ids.type), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
                 ["ids", "block", "part", "codes", "sizes", "data"])
             block, at = block + 1, to
+            del ids, lists, words, codes, known, rank, rows
+        del batch, ends
+        pa.default_memory_pool().release_unused()
 
 
 def encoded_words(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
@@ -111,20 +115,12 @@ def encoded_words(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) ->
                               ["block", "part", "codes", "sizes", "data"])
 
 
-def reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's tokens. Rows come sorted by block: first its documents, then its words' tokens by part."""
-    block = None
-    for batch in batches:
-        for row in range(len(batch)):
-            get = lambda c: batch.column(c)[row]
-            if get("part").as_py() < 0:
-                if block:
-                    yield from _documents(*block)
-                block = (get("ids").values, expanded(get("codes").as_py()), expanded(get("sizes").as_py()), [])
-            else:
-                block[3].append(tuple(expanded(get(c).as_py()) for c in ("codes", "sizes", "data")))
-    if block:
-        yield from _documents(*block)
+def reassembled(block: pa.Table, words: pa.Table) -> pa.Table:
+    """Each document's tokens, from its block's codes and what the block's words became."""
+    first = {c: block.column(c)[0] for c in ("ids", "codes", "sizes")}
+    parts = [tuple(map(expanded, row)) for row in zip(*(words.column(c).to_pylist() for c in ("codes", "sizes", "data")), strict=True)]
+    return pa.Table.from_batches(_documents(
+        first["ids"].values, expanded(first["codes"].as_py()), expanded(first["sizes"].as_py()), parts))
 
 
 def _documents(ids: pa.Array, codes: np.ndarray, words: np.ndarray, parts: list) -> Iterator[pa.RecordBatch]:
@@ -145,7 +141,7 @@ def _documents(ids: pa.Array, codes: np.ndarray, words: np.ndarray, parts: list)
         total = np.concatenate([[0], np.cumsum(count)])
         places = np.arange(total[-1]) + np.repeat(start[mine] - total[:-1], count)
         yield pa.record_batch([ids.slice(at, to - at), pa.ListArray.from_arrays(
-            pa.array(total[ends[at: to + 1] - ends[at]].astype(np.int32)), pa.array(tokens[places].astype(np.int32)))], ["id", "tokens"])
+            pa.array(total[ends[at: to + 1] - ends[at]].astype(np.int32)), pa.array(tokens[places].view(np.int32)))], ["id", "tokens"])
         at = to
 
 
@@ -165,11 +161,23 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     kind = docs.schema[id_col].dataType.simpleString()
     words = docs.select(F.col(id_col).alias("id"), F.regexp_extract_all(
         F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT), F.lit(0)).alias("words"))
-    blocks = written(words.mapInArrow(lambda b: coded(b, parts), f"ids array<{kind}>, {PACKED}"), "coded")
+    blocks = _bucketed(words.mapInArrow(lambda b: coded(b, parts), f"ids array<{kind}>, {PACKED}"), "block", parts)
     distinct = blocks.where("part >= 0").drop("ids").repartition(parts, "part").sortWithinPartitions("part")
     tokens = distinct.mapInArrow(lambda b: encoded_words(b, ranks), PACKED)
-    both = blocks.where("part < 0").unionByName(tokens, allowMissingColumns=True)
-    return both.repartition("block").sortWithinPartitions("block", "part").mapInArrow(reassembled, f"id {kind}, tokens array<int>")
+    return blocks.where("part < 0").groupBy("block").cogroup(tokens.groupBy("block")).applyInArrow(
+        reassembled, f"id {kind}, tokens array<int>")
+
+
+def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``df`` computed once and written to the shared folder in buckets, so that a join on ``key`` doesn't shuffle it.
+
+    Only a table of the catalog can have buckets; its entry is dropped at once, the files stay.
+    """
+    spark, name = df.sparkSession, f"coded_{uuid.uuid4().hex}"
+    df.write.option("path", work_dir(spark, "coded")).bucketBy(buckets, key).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], tokens_col: str = "tokens") -> DataFrame:
@@ -185,7 +193,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], tokens_col: str = "tokens
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.array(by_id, pa.large_binary())
-        for batch in batches:
+        for batch in _slices(batches, tokens_col):
             lists = batch.column(tokens_col)
             pieces = table.take(lists.flatten())
             ends = np.concatenate([[0], np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(lists), 0)))])
@@ -194,3 +202,14 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], tokens_col: str = "tokens
             yield pa.record_batch([*batch.columns, texts.cast(pa.binary())], [*batch.schema.names, "decoded"])
 
     return tokens.mapInArrow(joined, schema)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where the lists in ``column`` hold enough together."""
+    for batch in batches:
+        ends, at = np.asarray(batch.column(column).offsets), 0
+        while at < len(batch):
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + (BLOCK >> 3), "right")) - 1)
+            yield batch.slice(at, to - at)
+            at = to
+        pa.default_memory_pool().release_unused()
