@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.versions import latest_row_versions
-from starloom.schemas import CHECKED_AT, ROW_SEQ
+from starloom.operators.facts import fact_current
+from starloom.operators.versions import latest_row_versions, newest_by_source_time
 
 REVENUE_TYPE = "decimal(38,2)"
 
@@ -135,7 +135,7 @@ def sales_by_counterparty(fact_current: DataFrame, dim_counterparty: DataFrame,
             "counterparty_id", "currency_code", "counterparty_legal_name",
             F.col("orders").cast("long").alias("orders"), F.col("units").cast("long").alias("units"),
             F.col("revenue").cast(REVENUE_TYPE).alias("revenue"),
-            (F.col("units").cast("double") / F.col("_currency_units").cast("double")).alias("share_of_units"),
+            F.try_divide(F.col("units").cast("double"), F.col("_currency_units").cast("double")).alias("share_of_units"),
         )
     )
 
@@ -143,9 +143,7 @@ def sales_by_counterparty(fact_current: DataFrame, dim_counterparty: DataFrame,
 def current_source_orders(sales_order: DataFrame) -> DataFrame:
     """The current version of every order in the log by source time: greatest
     ``last_updated``, then latest capture."""
-    w = Window.partitionBy("sales_order_id").orderBy(
-        F.col("last_updated").desc(), F.col(CHECKED_AT).desc(), F.col(ROW_SEQ).desc())
-    return sales_order.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return newest_by_source_time(sales_order, "sales_order_id")
 
 
 def approx_distinct_buyers_by_country(sales_order: DataFrame, address: DataFrame,
@@ -193,3 +191,17 @@ def order_revisions(sales_order: DataFrame) -> DataFrame:
         F.col("f.last_updated").alias("first_updated"), F.col("l.last_updated").alias("last_updated"),
         F.col("f.units_sold").alias("first_units"), F.col("l.units_sold").alias("current_units"),
     )
+
+
+def sales_summary(fact: DataFrame, dim_location: DataFrame, dim_design: DataFrame, dim_currency: DataFrame) -> DataFrame:
+    """Orders, units and revenue of current orders per country, design name, seller and currency.
+
+    The fact is summed by its ids first; names come to one row per group.
+    """
+    keys = ["agreed_delivery_location_id", "design_id", "sales_staff_id", "currency_id"]
+    sums = _preaggregate(fact_current(fact), *keys)
+    named = (sums.join(dim_location.select(F.col("location_id").alias(keys[0]), "country"), keys[0])
+             .join(dim_design.select("design_id", "design_name"), "design_id").join(_currency_codes(dim_currency), "currency_id"))
+    return _reaggregate(named, "country", "design_name", "sales_staff_id", "currency_code").select(
+        "country", "design_name", "sales_staff_id", "currency_code", F.col("orders").cast("long").alias("orders"),
+        F.col("units").cast("long").alias("units"), F.col("revenue").cast(REVENUE_TYPE).alias("revenue"))

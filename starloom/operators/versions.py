@@ -59,6 +59,12 @@ def latest_row_versions(log: DataFrame, key: str, hi=None) -> DataFrame:
     )
 
 
+def newest_by_source_time(log: DataFrame, key: str) -> DataFrame:
+    """One row per key: the greatest ``last_updated``, then the latest capture."""
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in ("last_updated", CHECKED_AT, ROW_SEQ)])
+    return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
 def version_history(log: DataFrame, key: str, hi=None) -> DataFrame:
     """Every capture up to ``hi`` with ``version_rank``: its rank among the
     captures of its key in capture order, from 1. Exact repeats count once."""

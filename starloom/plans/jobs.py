@@ -22,7 +22,10 @@ from starloom.operators import dimensions as D
 from starloom.operators import facts as FA
 from starloom.operators import history as H
 from starloom.operators import quality as Q
+from starloom.operators import tracing as TR
 from starloom.operators import versions as V
+from starloom.operators.analytics import sales_summary
+from starloom.plans import by_check
 from starloom.plans import pipeline as P
 from starloom.plans.snapshots import SnapshotTable
 from starloom.plans.star import build_star, star_dimensions
@@ -145,8 +148,11 @@ def fact_record_ids(spark: SparkSession, source_dir: str, hi=None) -> DataFrame:
     return FA.fact_record_ids(Logs(spark, source_dir)["sales_order"], hi)
 
 
-def fact_append(spark: SparkSession, source_dir: str, hi=None) -> DataFrame:
-    return build_star(Logs(spark, source_dir), hi).fact
+def fact_append(spark: SparkSession, source_dir: str, hi=None, out_dir: str | None = None) -> DataFrame:
+    """Load everything up to ``hi`` (the newest check) as one run; the warehouse's fact after it."""
+    wh = Warehouse(spark, f"{out_dir or work_dir(spark, 'fact')}/warehouse")
+    P.run_window(Logs(spark, source_dir), wh, hi)
+    return wh.fact()
 
 
 def fact_current(spark: SparkSession, source_dir: str, hi=None) -> DataFrame:
@@ -224,8 +230,8 @@ def load_batch(spark: SparkSession, source_dir: str, lo=DEFAULT_RUN[0], hi=DEFAU
     """Publish everything up to ``lo``, then load run ``(lo, hi]``."""
     root = out_dir or work_dir(spark, "warehouse")
     logs, wh = Logs(spark, source_dir), Warehouse(spark, f"{root}/warehouse")
-    P.run_window(logs, wh, None, lo, f"{root}/deltas")
-    return P.run_window(logs, wh, lo, hi, f"{root}/deltas").summary
+    P.run_window(logs, wh, lo, f"{root}/deltas")
+    return P.run_window(logs, wh, hi, f"{root}/deltas").summary
 
 
 def scheduled_run(spark: SparkSession, source_dir: str, first_hi="2025-06-01 00:00:00",
@@ -248,7 +254,7 @@ def catch_up_batches(spark: SparkSession, source_dir: str, published_to=DEFAULT_
                      ends=tuple(DEFAULT_BACKLOG[1]), out_dir: str | None = None) -> DataFrame:
     root = out_dir or work_dir(spark, "catchup")
     logs, wh = Logs(spark, source_dir), Warehouse(spark, f"{root}/warehouse")
-    P.run_window(logs, wh, None, published_to)
+    P.run_window(logs, wh, published_to)
     return P.catch_up(logs, wh, list(ends))
 
 
@@ -261,7 +267,7 @@ def incremental_rebuild_check(spark: SparkSession, source_dir: str, ends=tuple(D
     logs = Logs(spark, source_dir)
     inc, full = Warehouse(spark, f"{root}/incremental"), Warehouse(spark, f"{root}/rebuild")
     P.catch_up(logs, inc, list(ends))
-    P.run_window(logs, full, None, list(ends)[-1])
+    P.run_window(logs, full, list(ends)[-1])
     return reconcile(inc, full)
 
 
@@ -313,6 +319,44 @@ def counterparty_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return H.counterparty_history(logs["counterparty"], logs["address"])
 
 
+def order_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    logs = Logs(spark, source_dir)
+    return TR.order_settlement(logs["sales_order"], logs["transaction"], logs["payment"])
+
+
+def change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TR.change_audit(_logs(spark, source_dir))
+
+
+def stage_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return TR.stage_outcomes(stage_log(spark, source_dir))
+
+
+def orders_as_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = build_star(Logs(spark, source_dir))
+    return TR.orders_as_sold(star.fact_current, staff_history(spark, source_dir), counterparty_history(spark, source_dir),
+                             star.dims["dim_currency"])
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str, hi=None, out_dir: str | None = None) -> DataFrame:
+    """Publish everything up to ``hi`` (the newest check), then the summary that the sales reports read."""
+    root = out_dir or work_dir(spark, "dashboard")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    P.run_window(Logs(spark, source_dir), wh, hi)
+    summary = SnapshotTable(spark, f"{root}/sales_summary")
+    summary.publish(sales_summary(wh.fact(), wh.dimension("dim_location"), wh.dimension("dim_design"), wh.dimension("dim_currency")),
+                    wh.last_commit().hi)
+    return summary.current()
+
+
+def fact_current_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return by_check.fact_current_history(Logs(spark, source_dir))
+
+
+def rejects_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    return by_check.rejects_reload(Logs(spark, source_dir))
+
+
 def staff_history(spark: SparkSession, source_dir: str) -> DataFrame:
     logs = Logs(spark, source_dir)
     return H.staff_history(logs["staff"], logs["department"])

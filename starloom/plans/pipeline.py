@@ -41,6 +41,7 @@ from starloom.plans.star import rejection_reasons
 from starloom.plans.warehouse import DIMENSIONS, TABLES, Warehouse, run_id
 from starloom.schemas import CHECKED_AT, ROW_SEQ, SOURCE_ORDER, SOURCES, STAR_SOURCES, WAREHOUSE, source
 from starloom.sources.extract import DEFAULT_WATERMARK, extract_window
+from starloom.sources.files import exists
 from starloom.sources.logs import Logs
 
 MANIFEST_SCHEMA = T.StructType([
@@ -111,12 +112,9 @@ class ChangeLog(Logs):
         super().__init__(spark, root.rstrip("/"))
 
     def manifests(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/_manifests")
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-            raise
+        if not exists(self.spark, f"{self.root}/_manifests"):
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/_manifests")
 
     def watermark(self) -> dt.datetime | None:
         """The ``hi`` of the last committed run."""
@@ -127,17 +125,12 @@ class ChangeLog(Logs):
         t = source(table)
         schema = T.StructType(list(t.log_schema.fields) + [T.StructField("run", T.LongType(), True)])
         mark = self.watermark()
-        if mark is None:
+        if mark is None or not exists(self.spark, f"{self.root}/{t.log_name}"):
             return self.spark.createDataFrame([], t.log_schema)
-        try:
-            df = self.spark.read.schema(schema).parquet(f"{self.root}/{t.log_name}")
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return self.spark.createDataFrame([], t.log_schema)
-            raise
+        df = self.spark.read.schema(schema).parquet(f"{self.root}/{t.log_name}")
         committed = self.manifests().select(
             F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', hi)").alias("run")).distinct()
-        return df.join(F.broadcast(committed), "run", "left_semi").drop("run")
+        return df.join(committed, "run", "left_semi").drop("run")
 
     def write_run(self, table: str, rows: DataFrame, hi) -> None:
         (
@@ -436,9 +429,9 @@ def summary_of(wh: Warehouse) -> DataFrame:
 
 
 def newest_check(logs: Logs, tables: list[str] | None = None) -> dt.datetime:
-    """The newest ``checked_at`` of the given logs (the star's sources by
-    default); one aggregate row per table reaches the driver."""
-    parts = [logs[t].agg(F.max(CHECKED_AT).alias("m")) for t in (tables or STAR_SOURCES)]
+    """The newest ``checked_at`` of the given logs (all by default); one
+    aggregate row per table reaches the driver."""
+    parts = [logs[t].agg(F.max(CHECKED_AT).alias("m")) for t in (tables or SOURCE_ORDER)]
     return reduce(lambda a, b: a.unionByName(b), parts).agg(F.max("m")).collect()[0][0]
 
 
@@ -447,14 +440,18 @@ def newest_check(logs: Logs, tables: list[str] | None = None) -> dt.datetime:
 COMPACT_EVERY = 96
 
 
-def run_window(logs: Logs, wh: Warehouse, lo, hi, deltas_root: str | None = None,
+def run_window(logs: Logs, wh: Warehouse, hi, deltas_root: str | None = None,
                changed: dict[str, bool] | None = None, compact_every: int = COMPACT_EVERY) -> LoadResult:
-    """Transform and load the captures of ``(lo, hi]`` of ``logs`` into ``wh``,
-    then compact the dimensions if ``compact_every`` runs have accumulated."""
+    """Transform and load what ``logs`` captured after the last published run,
+    up to ``hi``, into ``wh``, then compact the dimensions if ``compact_every``
+    runs have accumulated. The window always starts where the warehouse ends, so
+    no capture is loaded twice or left out."""
     hi = _dt(hi) if hi is not None else newest_check(logs)
     wh.create(dim_date(logs.spark))
     if wh.is_committed(hi):
         return LoadResult(summary_of(wh), skipped=True)
+    last = wh.last_commit()
+    lo = last.hi if last else None
     store = DeltaStore(logs.spark, deltas_root) if deltas_root else None
     _, deltas = transform_batch(logs, lo, hi, store, changed, report=False)
     result = load_batch(wh, deltas, lo, hi)
@@ -495,7 +492,7 @@ def scheduled_run(source_tables: Logs, log: ChangeLog, wh: Warehouse, hi, deltas
     # A warehouse behind the change log still owes earlier captures, so this
     # run's flags alone cannot tell which targets may be skipped.
     lagging = watermark is not None and (lo is None or lo < watermark)
-    result = run_window(log, wh, lo, hi, deltas_root, None if lagging else changed)
+    result = run_window(log, wh, hi, deltas_root, None if lagging else changed)
     return result.summary.withColumn("hi", ts_lit(hi))
 
 
@@ -503,18 +500,15 @@ def initial_backfill(logs: Logs, wh: Warehouse, hi, deltas_root: str | None = No
     """Build the whole warehouse as one run over every capture up to ``hi``.
     Returns one row per warehouse table: ``table_name``, ``rows``, ``rejected``."""
     hi = _dt(hi) if hi is not None else newest_check(logs)
-    run_window(logs, wh, None, hi, deltas_root)
+    run_window(logs, wh, hi, deltas_root)
     return summary_of(wh).select(F.col("table_name"), F.col("rows_after").alias("rows"), "rejected")
 
 
 def catch_up(logs: Logs, wh: Warehouse, ends: list, deltas_root: str | None = None) -> DataFrame:
     """Apply runs ``(previous end, end]`` in order, each committed before the
     next; runs already published are skipped. Returns rows per table."""
-    last = wh.last_commit()
-    lo = last.hi if last else None
     for hi in ends:
-        run_window(logs, wh, lo, hi, deltas_root)
-        lo = hi
+        run_window(logs, wh, hi, deltas_root)
     return table_rows(wh)
 
 

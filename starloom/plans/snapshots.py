@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans.warehouse import run_id
+from starloom.sources.files import exists
 
 POINTER_SCHEMA = "snapshot long, folder string"
 
@@ -30,12 +30,9 @@ class SnapshotTable:
     def current_folder(self) -> str | None:
         """Folder of the newest published snapshot (the latest ``as_of``, then
         the latest publication)."""
-        try:
-            rows = self._pointers().orderBy(F.col("snapshot").desc(), F.col("folder").desc()).limit(1).collect()
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e):
-                return None
-            raise
+        if not exists(self.spark, f"{self.root}/_current"):
+            return None
+        rows = self._pointers().orderBy(F.col("snapshot").desc(), F.col("folder").desc()).limit(1).collect()
         return rows[0]["folder"] if rows else None
 
     def publish(self, df: DataFrame, as_of) -> str:

@@ -26,12 +26,12 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.time import ts_lit
 from starloom.schemas import CHANGING_DIMENSIONS, DECLARED_DIMENSIONS, WAREHOUSE
+from starloom.sources.files import exists
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType(), False),
@@ -91,14 +91,8 @@ class Warehouse:
         """Whether the warehouse has been created (its commit log exists)."""
         if self._created:
             return True
-        try:
-            self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits")).limit(1).collect()
-            self._created = True
-            return True
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e):
-                return False
-            raise
+        self._created = exists(self.spark, self.path("_commits"))
+        return self._created
 
     def create(self, calendar: DataFrame) -> "Warehouse":
         """Load the calendar and create the (empty) commit log, once. An
@@ -161,9 +155,8 @@ class Warehouse:
     def published_runs(self, loading: int | None = None) -> DataFrame:
         """Ids of the published runs, plus ``loading`` (a run being loaded).
 
-        One row per run (a few tens of thousands a year), so it is broadcast
-        to select partitions: partitions of a stopped attempt are never read,
-        whatever runs are published after it.
+        Joined to a table's partitions they leave out those of a stopped
+        attempt, whatever runs are published after it.
         """
         runs = self.commits().select(F.col("run_id").alias("run")).distinct()
         if loading is not None:
@@ -175,18 +168,13 @@ class Warehouse:
         run ``through_run`` being loaded; later published runs are left out)."""
         full = T.StructType(list(schema.fields) + [T.StructField("run", T.LongType(), True)])
         last = self.last_commit()
-        if last is None and through_run is None:
+        if (last is None and through_run is None) or not exists(self.spark, self.path(name)):
             return self.spark.createDataFrame([], full)
-        try:
-            df = self.spark.read.schema(full).parquet(self.path(name))
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e):
-                return self.spark.createDataFrame([], full)
-            raise
+        df = self.spark.read.schema(full).parquet(self.path(name))
         runs = self.published_runs(through_run)
         if through_run is not None:
             df = df.where(F.col("run") <= F.lit(through_run))
-        return df.join(F.broadcast(runs), "run", "left_semi")
+        return df.join(runs, "run", "left_semi")
 
     def dimension(self, name: str, through_run: int | None = None) -> DataFrame:
         """The current rows of a dimension: for each key, its row from the

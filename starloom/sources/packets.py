@@ -8,9 +8,9 @@ objects in position order. Its text format: keys in source column order,
 decimals as strings with their scale (``"2.61"``); date text unchanged; and
 every character outside printable ASCII escaped as ``\\uXXXX``.
 
-A check holding more than ``chunk_rows`` rows is written as several arrays,
-each labelled with the position of its first element, so no single task or
-row ever holds an unbounded check (the first, backfill check is the largest).
+In the archive each element is a text line of its own, labelled with its check
+and position; the lines of a check, in order, are its array. So a check of any
+size is written by many tasks, and no row holds more than one element.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from starloom.schemas import CHECKED_AT, ROW_SEQ, source
 CHECK_LABEL_FORMAT = "yyyy-MM-dd HH_mm_ss.SSSSSS"
 # Accepted timestamp text on import: with or without a six-digit fraction.
 IMPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-DEFAULT_CHUNK_ROWS = 100_000
+# Positions that one file of the archive may hold of a check.
+SPREAD = 100_000
 
 
 def json_value(c: str, dtype: T.DataType) -> Column:
@@ -62,112 +63,85 @@ def packet_rows(log: DataFrame, table: str) -> DataFrame:
     )
 
 
-def packets(rows: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Packet texts from ``packet_rows``: one JSON array per table, check and
-    chunk of at most ``chunk_rows`` positions, elements in position order."""
-    chunk = (F.floor(F.col(ROW_SEQ) / F.lit(chunk_rows)) * F.lit(chunk_rows)).cast("int")
-    return (
-        rows.withColumn("check", F.date_format(CHECKED_AT, CHECK_LABEL_FORMAT))
-        .withColumn("first_row", chunk)
-        .groupBy("table_name", "check", "first_row")
-        .agg(F.sort_array(F.collect_list(F.struct(ROW_SEQ, "json"))).alias("_els"))
-        .select(
-            "table_name", "check", "first_row",
-            F.concat(F.lit("["), F.array_join(F.transform("_els", lambda e: e["json"]), ", "),
-                     F.lit("]")).alias("value"),
-        )
-    )
+def packet_lines(rows: DataFrame) -> DataFrame:
+    """The archive's lines for ``packet_rows``: ``table_name``, ``check``, ``row_seq`` and the ``value``,
+    an element with the array's bracket or comma around it."""
+    ends = rows.groupBy("table_name", CHECKED_AT).agg(F.min(ROW_SEQ).alias("_first"), F.max(ROW_SEQ).alias("_last"))
+    opens, closes = F.col(ROW_SEQ) == F.col("_first"), F.col(ROW_SEQ) == F.col("_last")
+    return rows.join(ends, ["table_name", CHECKED_AT]).select(
+        "table_name", F.date_format(CHECKED_AT, CHECK_LABEL_FORMAT).alias("check"), ROW_SEQ,
+        F.concat(F.when(opens, "[").otherwise(""), "json", F.when(closes, "]").otherwise(",")).alias("value"))
 
 
-def write_packets(rows: DataFrame, root: str, chunk_rows: int = DEFAULT_CHUNK_ROWS,
-                  one_file_per_packet: bool = False) -> None:
+def write_packets(rows: DataFrame, root: str) -> None:
     """Write the packets of ``packet_rows``; checks without rows produce none.
 
-    By default packets are stored one per line, ``<check>\t<first_row>\t<array>``,
-    in text files partitioned by table and month of the check: a check every
-    15 minutes would otherwise create tens of thousands of tiny files a year
-    per table. ``one_file_per_packet`` writes each packet as its own file
-    instead (``table_name=/check=/first_row=``). Rewriting a period replaces
-    only that period's folder.
+    Lines read ``<check>\t<position>\t<value>`` and lie in text files by table
+    and month of the check, as a file for every 15-minute check would be tiny.
+    A month's lines are spread over several files by position. Writing a month
+    again replaces that month's folder only.
     """
-    p = packets(rows, chunk_rows)
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    if one_file_per_packet:
-        (p.repartition("table_name", "check", "first_row").write.mode("overwrite").options(**writer_opts)
-         .partitionBy("table_name", "check", "first_row").text(root))
-        return
-    lines = p.select(
-        "table_name", F.substring("check", 1, 7).alias("check_month"), "check", "first_row",
-        F.concat_ws("\t", "check", F.col("first_row").cast("string"), "value").alias("value"),
-    )
-    (lines.repartition("table_name", "check_month").sortWithinPartitions("check", "first_row")
-     .select("table_name", "check_month", "value")
-     .write.mode("overwrite").options(**writer_opts).partitionBy("table_name", "check_month").text(root))
+    lines = packet_lines(rows).withColumns({
+        "check_month": F.substring("check", 1, 7), "_spread": F.floor(F.col(ROW_SEQ) / SPREAD)})
+    (lines.repartition("table_name", "check_month", "_spread").sortWithinPartitions("table_name", "check_month", "check", ROW_SEQ)
+     .select("table_name", "check_month", F.concat_ws("\t", "check", F.col(ROW_SEQ).cast("string"), "value").alias("value"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "check_month").text(root))
+
 
+def read_packet_texts(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The archive's lines of one table: ``packet`` (table and check), ``checked_at``, ``first_row`` and ``value``.
 
-def read_packet_texts(spark: SparkSession, root: str, table: str, one_file_per_packet: bool = False) -> DataFrame:
-    """Packets of one table: ``packet`` (table, check and first position),
-    ``checked_at``, ``first_row`` and the packet's ``value`` text."""
+    A line may hold one element or, as older writers left them, many or a whole array.
+    """
     t = source(table)
-    if one_file_per_packet:
-        raw = (
-            spark.read.option("wholetext", True).option("basePath", root)
-            .schema("value string, table_name string, check string, first_row int")
-            .text(root).where(F.col("table_name") == t.name)
-        )
-    else:
-        lines = (
-            spark.read.option("basePath", root).schema("value string, table_name string, check_month string")
-            .text(root).where(F.col("table_name") == t.name)
-            .select("table_name", F.split("value", "\t", 3).alias("_parts"))
-        )
-        raw = lines.select(
-            "table_name", F.col("_parts")[0].alias("check"),
-            F.col("_parts")[1].cast("int").alias("first_row"), F.col("_parts")[2].alias("value"),
-        )
-    return raw.select(
-        F.concat_ws("/", "table_name", "check", F.col("first_row").cast("string")).alias("packet"),
-        F.to_timestamp_ntz(F.col("check"), F.lit(CHECK_LABEL_FORMAT)).alias(CHECKED_AT),
-        "first_row", "value",
-    )
+    lines = (spark.read.option("basePath", root).schema("value string, table_name string, check_month string")
+             .text(root).where(F.col("table_name") == t.name).select("table_name", F.split("value", "\t", 3).alias("_parts")))
+    part = lambda n: F.get("_parts", F.lit(n))
+    return lines.select(
+        F.concat_ws("/", "table_name", part(0)).alias("packet"),
+        F.try_to_timestamp(part(0), F.lit(CHECK_LABEL_FORMAT)).cast("timestamp_ntz").alias(CHECKED_AT),
+        part(1).try_cast("int").alias("first_row"), part(2).alias("value"))
 
 
 def import_packets(texts: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Typed change-log rows from packet texts, and the rejected elements.
+    """Typed change-log rows from packet texts, and what was rejected.
 
-    Prices may be JSON numbers or strings, timestamps may lack a fraction.
-    An element that is not an object, lacks a source column, or holds a value
-    that cannot take the column's type is rejected with its packet, position
-    and reasons instead of being loaded.
+    Prices may be JSON numbers or strings, timestamps may lack a fraction, and
+    columns other than the key may be absent, which leaves them null. An element
+    that is not an object, lacks the key or has it null, or holds a value that
+    cannot take the column's type is rejected with its packet, position and
+    reasons. So is a text that is no part of a JSON array.
     """
     t = source(table)
-    elements = texts.select(
-        "packet", CHECKED_AT, "first_row",
-        F.posexplode(F.from_json("value", "array<string>")).alias("pos", "element"),
-    )
+    inner = F.regexp_replace(F.regexp_replace("value", r"^\s*\[", ""), r"[,\]]\s*$", "")
+    parsed = texts.withColumn("elements", F.from_json(F.concat(F.lit("["), inner, F.lit("]")), "array<string>"))
+    whole = F.col("elements").isNotNull() & F.col(CHECKED_AT).isNotNull() & F.col("first_row").isNotNull()
+    broken = parsed.where(~whole).select(
+        "packet", F.col("first_row").alias("position"), F.col("value").alias("element"), F.array(F.lit("not_json")).alias("reasons"))
+    elements = parsed.where(whole).select("packet", CHECKED_AT, "first_row", F.posexplode("elements").alias("pos", "element"))
     opts = {"timestampNTZFormat": IMPORT_TIMESTAMP_FORMAT, "mode": "PERMISSIVE"}
-    parsed = elements.select(
+    typed = elements.select(
         "packet", CHECKED_AT, (F.col("first_row") + F.col("pos")).cast("int").alias(ROW_SEQ), "element",
-        F.from_json("element", t.schema, opts).alias("r"),
-        F.json_object_keys("element").alias("_keys"),
-    )
+        F.from_json("element", t.schema, opts).alias("r"), F.json_object_keys("element").alias("_keys"))
     reasons = [F.when(F.col("_keys").isNull(), F.lit("not_object"))]
     for f in t.schema.fields:
         raw = F.get_json_object("element", f"$.{f.name}")
-        reasons.append(F.when(F.col("_keys").isNotNull() & ~F.array_contains("_keys", f.name),
-                              F.lit(f"missing:{f.name}")))
         reasons.append(F.when(raw.isNotNull() & F.col(f"r.{f.name}").isNull(), F.lit(f"type:{f.name}")))
-    judged = parsed.withColumn("reasons", F.filter(F.array(*reasons), lambda x: x.isNotNull()))
-    good = judged.where(F.size("reasons") == 0).select(
-        *[F.col(f"r.{c}").alias(c) for c in t.columns], CHECKED_AT, ROW_SEQ
-    )
-    bad = judged.where(F.size("reasons") > 0).select(
-        "packet", F.col(ROW_SEQ).alias("position"), "element", "reasons"
-    )
-    return good, bad
+        if f.name == t.key:
+            reasons.append(F.when(F.col("_keys").isNotNull() & raw.isNull(), F.lit(f"missing:{f.name}")))
+    judged = typed.withColumn("reasons", F.array_compact(F.array(*reasons)))
+    good = judged.where(F.size("reasons") == 0).select(*[F.col(f"r.{c}").alias(c) for c in t.columns], CHECKED_AT, ROW_SEQ)
+    bad = judged.where(F.size("reasons") > 0).select("packet", F.col(ROW_SEQ).alias("position"), "element", "reasons")
+    return good, bad.unionByName(broken)
 
 
-def read_packets(spark: SparkSession, root: str, table: str,
-                 one_file_per_packet: bool = False) -> tuple[DataFrame, DataFrame]:
+def read_packets(spark: SparkSession, root: str, table: str) -> tuple[DataFrame, DataFrame]:
     """Read one table's packets under ``root``: (typed rows, rejects)."""
-    return import_packets(read_packet_texts(spark, root, table, one_file_per_packet), table)
+    return import_packets(read_packet_texts(spark, root, table), table)
+
+
+def load_packets(spark: SparkSession, root: str, table: str, rejects_dir: str) -> DataFrame:
+    """Read one table's packets under ``root``; rejects are written to ``rejects_dir``."""
+    good, bad = read_packets(spark, root, table)
+    bad.write.mode("append").parquet(rejects_dir)
+    return good

@@ -27,7 +27,7 @@ def test_runs_one_by_one_equal_one_rebuild(spark, small, scratch):
     logs = Logs(spark, small)
     inc, full = Warehouse(spark, f"{scratch}/inc"), Warehouse(spark, f"{scratch}/full")
     P.catch_up(logs, inc, ENDS)
-    P.run_window(logs, full, None, ENDS[-1])
+    P.run_window(logs, full, ENDS[-1])
     result = counts(reconcile(inc, full))
     for name in ["dim_counterparty", "dim_currency", "dim_design", "dim_location", "dim_staff"]:
         assert result[name][2] == 0, name
@@ -39,11 +39,11 @@ def test_runs_one_by_one_equal_one_rebuild(spark, small, scratch):
 def test_replaying_a_published_run_changes_nothing(spark, small, scratch):
     logs = Logs(spark, small)
     wh = Warehouse(spark, f"{scratch}/wh")
-    P.run_window(logs, wh, None, ENDS[0])
-    P.run_window(logs, wh, ENDS[0], ENDS[1])
+    P.run_window(logs, wh, ENDS[0])
+    P.run_window(logs, wh, ENDS[1])
     before = (wh.fact().count(), wh.dimension("dim_counterparty").count(), wh.commits().count())
-    assert P.run_window(logs, wh, ENDS[0], ENDS[1]).skipped
-    assert P.run_window(logs, wh, None, ENDS[0]).skipped
+    assert P.run_window(logs, wh, ENDS[1]).skipped
+    assert P.run_window(logs, wh, ENDS[0]).skipped
     assert (wh.fact().count(), wh.dimension("dim_counterparty").count(), wh.commits().count()) == before
 
 
@@ -51,15 +51,15 @@ def test_a_stopped_run_is_invisible_and_its_retry_is_clean(spark, small, scratch
     logs = Logs(spark, small)
     clean, broken = Warehouse(spark, f"{scratch}/clean"), Warehouse(spark, f"{scratch}/broken")
     for wh in (clean, broken):
-        P.run_window(logs, wh, None, ENDS[0])
-    P.run_window(logs, clean, ENDS[0], ENDS[1])
+        P.run_window(logs, wh, ENDS[0])
+    P.run_window(logs, clean, ENDS[1])
     # The stopped attempt wrote raw partitions but never published.
     _, deltas = P.transform_batch(logs, ENDS[0], ENDS[1])
     broken.write_run("dim_counterparty", deltas["dim_counterparty"], ENDS[1])
     broken.write_run("fact_sales_order", spark.createDataFrame([], broken.fact().schema), ENDS[1])
     assert broken.dimension("dim_counterparty").count() == Warehouse(
         spark, f"{scratch}/broken").dimension("dim_counterparty").count()
-    P.run_window(logs, broken, ENDS[0], ENDS[1])
+    P.run_window(logs, broken, ENDS[1])
     assert counts(P.table_rows(broken)) == counts(P.table_rows(clean))
     assert broken.fact().exceptAll(clean.fact()).count() == 0
 
@@ -177,8 +177,8 @@ def test_compacted_dimensions_read_the_same(spark, small, scratch):
     plain, folded = Warehouse(spark, f"{scratch}/plain"), Warehouse(spark, f"{scratch}/folded")
     lo = None
     for hi in ENDS:
-        P.run_window(logs, plain, lo, hi, compact_every=0)
-        P.run_window(logs, folded, lo, hi, compact_every=2)
+        P.run_window(logs, plain, hi, compact_every=0)
+        P.run_window(logs, folded, hi, compact_every=2)
         lo = hi
     assert folded.commits().where(F.col("table_name").endswith("_base")).count() > 0
     for name in ["dim_counterparty", "dim_staff", "dim_location"]:
@@ -191,13 +191,13 @@ def test_partitions_of_a_stopped_attempt_stay_hidden_after_later_runs(spark, sma
     logs = Logs(spark, small)
     clean, broken = Warehouse(spark, f"{scratch}/clean"), Warehouse(spark, f"{scratch}/broken")
     for wh in (clean, broken):
-        P.run_window(logs, wh, None, ENDS[0])
+        P.run_window(logs, wh, ENDS[0])
     # An attempt at (ENDS[0], ENDS[1]] stops after writing; the next run covers (ENDS[0], ENDS[2]].
     _, deltas = P.transform_batch(logs, ENDS[0], ENDS[1])
     broken.write_run("dim_counterparty", deltas["dim_counterparty"].limit(1), ENDS[1])
     broken.write_run("fact_sales_order", broken.fact().limit(3), ENDS[1])
     for wh in (clean, broken):
-        P.run_window(logs, wh, ENDS[0], ENDS[2])
+        P.run_window(logs, wh, ENDS[2])
     assert counts(P.table_rows(broken)) == counts(P.table_rows(clean))
     assert broken.fact().exceptAll(clean.fact()).count() == 0
     source = Logs(spark, small)
