@@ -95,7 +95,7 @@ def sized_documents(docs: DataFrame, id_col: str, text_col: str, source_col: str
         F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("part"),
         F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
-        place.alias("place"), F.shiftright(place, 50).alias("bucket")), "sizes")
+        place.alias("place"), F.shiftright(place, 52).alias("bucket")), "sizes")
 
 
 def part_targets(sized: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
@@ -111,7 +111,7 @@ def _pieces(sized: DataFrame, parts: DataFrame, block: int) -> DataFrame:
     buckets = sized.groupBy("part", "bucket").agg(F.sum("size").alias("held"))
     before = Window.partitionBy("part").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (buckets.withColumn("ahead", F.coalesce(F.sum("held").over(before), F.lit(0)))
-               .join(parts.drop("source"), "part"))
+               .join(parts.drop("source"), "part").repartition("part", "bucket"))
     inside = Window.partitionBy("part", "bucket").orderBy("place", "id").rowsBetween(Window.unboundedPreceding, 0)
     placed = sized.join(buckets, ["part", "bucket"]).withColumn("offset", F.col("ahead") + F.sum("size").over(inside) - F.col("size"))
     wanted = F.round("target").cast("long")
@@ -141,10 +141,10 @@ def _slots(parts: DataFrame, block: int) -> DataFrame:
         shares.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high"))))), "cell"
     ).where("point >= low and point < high")
     # Ranks in two steps, as for the stream.
-    drawn = drawn.withColumn("stretch", F.expr("slot div 65536"))
+    drawn = drawn.withColumn("stretch", F.expr("slot div 4096"))
     counts = drawn.groupBy("part", "stretch").agg(F.count("*").alias("held"))
     before = Window.partitionBy("part").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("ahead", F.coalesce(F.sum("held").over(before), F.lit(0)))
+    counts = counts.withColumn("ahead", F.coalesce(F.sum("held").over(before), F.lit(0))).repartition("part", "stretch")
     within = Window.partitionBy("part", "stretch").orderBy("slot")
     ranked = (drawn.join(counts, ["part", "stretch"])
               .withColumn("nth", F.col("ahead") + F.row_number().over(within) - 1).where("nth < needed"))
