@@ -104,7 +104,11 @@ def quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col
     seen = written(rows.mapInArrow(described, f"id {kind}, host string, path string, size long, features array<float>"), "features")
 
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("label"))
-    sample = seen.join(known, "id").orderBy(F.xxhash64("id"), "id").limit(most_labels).select("features", "label").collect()
+    # A cut by hash leaves little more than the sample to sort, however many labels there are.
+    part = min(1.0, 1.2 * most_labels / max(1, known.count()))
+    drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    order = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
+    sample = seen.join(drawn, "id").orderBy(order, "id").limit(most_labels).select("features", "label").collect()
     good = np.array([r.label for r in sample], dtype=float)
     if len(set(good)) < 2:
         return seen.select("id", *[F.lit(1.0).alias(c) for c in ("evidence", "site_rate", "posterior")], F.lit(True).alias("good"))
