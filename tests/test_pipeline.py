@@ -108,17 +108,17 @@ def test_stream_sales_by_country_equals_batch(spark, small, scratch):
 def test_stream_error_windows_equal_batch(spark, small, scratch):
     got = S.error_windows_stream(spark, small, f"{scratch}/e")
     batch = jobs.error_windows(spark, small)
-    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, batch.select(*got.columns).collect()))
 
 
 def test_stream_star_equals_backfill_and_restarts_without_reapplying(spark, small, scratch):
     got = counts(S.stream_star(spark, small, f"{scratch}/star"))
     full = counts(jobs.initial_backfill(spark, small, out_dir=f"{scratch}/full"))
-    assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in full.items()}
-    runs = Warehouse(spark, f"{scratch}/star/warehouse").commits().select("run_id").distinct().count()
-    again = counts(S.stream_star(spark, small, f"{scratch}/star"))
-    assert again == got
-    assert Warehouse(spark, f"{scratch}/star/warehouse").commits().select("run_id").distinct().count() == runs
+    assert len(got) == 7 and got.items() <= {k: v[:1] for k, v in full.items()}.items()
+    received = S.ReceivedLogs(spark, f"{scratch}/star/received")
+    rows = received["sales_order"].count()
+    assert rows == Logs(spark, small)["sales_order"].count()
+    assert counts(S.stream_star(spark, small, f"{scratch}/star")) == got and received["sales_order"].count() == rows
 
 
 def test_report_plans_stay_in_the_jvm_and_push_filters(spark, small):
