@@ -45,11 +45,6 @@ COUNTERPARTY_ADDRESS_FIELDS = [
 ]
 
 
-def changed_keys(log: DataFrame, key: str, lo, hi) -> DataFrame:
-    """Keys with at least one capture in ``(lo, hi]``."""
-    return in_window(log, lo, hi).select(key).distinct()
-
-
 def _latest_changed(log: DataFrame, key: str, lo, hi) -> DataFrame:
     """Latest version as of ``hi`` of each key captured in the window.
 

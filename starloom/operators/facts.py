@@ -106,13 +106,6 @@ def fact_record_ids(sales_order: DataFrame, hi=None, start: int = 0) -> DataFram
     return numbered.select("sales_record_id", "sales_order_id", "last_updated", "first_checked_at")
 
 
-def typed_fact(numbered_versions: DataFrame) -> DataFrame:
-    """Numbered versions in the warehouse fact's shape, agreed dates as dates."""
-    return numbered_versions.select(
-        F.col("sales_record_id"), *fact_columns(agreed_dates_as_text=False)
-    )
-
-
 def fact_current(fact: DataFrame) -> DataFrame:
     """The current version of each order: greatest last-updated date, then
     time, then record id."""

@@ -29,11 +29,6 @@ def in_window(log: DataFrame, lo, hi) -> DataFrame:
     return out if lo is None else out.where(F.col(CHECKED_AT) > ts_lit(lo))
 
 
-def captured_after(column: str, lo) -> Column:
-    """True when a capture time lies after ``lo`` (always true for an absent lo)."""
-    return F.lit(True) if lo is None else F.col(column) > ts_lit(lo)
-
-
 def distinct_captures(log: DataFrame, key: str) -> DataFrame:
     """Drop exact repeats of captured rows.
 

@@ -39,7 +39,7 @@ from starloom.operators.facts import DELTA_COLUMNS, assign_serial_ids, fact_colu
 from starloom.operators.versions import first_captures, in_window, up_to
 from starloom.plans.star import rejection_reasons
 from starloom.plans.warehouse import DIMENSIONS, TABLES, Warehouse, run_id
-from starloom.schemas import CHECKED_AT, ROW_SEQ, SOURCE_ORDER, SOURCES, STAR_SOURCES, WAREHOUSE, source
+from starloom.schemas import CHECKED_AT, ROW_SEQ, SOURCE_ORDER, SOURCES, WAREHOUSE, source
 from starloom.sources.extract import DEFAULT_WATERMARK, extract_window
 from starloom.sources.files import exists
 from starloom.sources.logs import Logs

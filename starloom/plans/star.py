@@ -1,9 +1,9 @@
 """Building the star schema for a run window from the change logs.
 
-``build_deltas`` gives the six star deltas of a window ``(lo, hi]``;
-``rejection_reasons`` decides which fact versions the warehouse accepts; and
-``build_star`` composes both for one run covering everything up to ``hi`` (the
-initial load), which the reports read.
+``star_dimensions`` gives the dimensions as of a check; ``rejection_reasons``
+decides which fact versions the warehouse accepts; and ``build_star`` composes
+both for one run covering everything up to ``hi`` (the initial load), which the
+reports read.
 
 Everything is a lazy DataFrame plan; nothing passes through the driver.
 """
@@ -23,33 +23,13 @@ from starloom.operators import dimensions as D
 from starloom.operators.calendar import DEFAULT_END, DEFAULT_START, dim_date
 from starloom.operators.checks import AGREED_DATE_COLUMNS, reference_flags
 from starloom.operators.facts import (
-    DELTA_COLUMNS, assign_serial_ids, fact_columns, fact_current, fact_delta, versions,
+    DELTA_COLUMNS, assign_serial_ids, fact_columns, fact_current, versions,
 )
 from starloom.operators.versions import latest_row_versions
-from starloom.schemas import CHANGING_DIMENSIONS, FACT_REFERENCES, SOURCES, WAREHOUSE
+from starloom.schemas import FACT_REFERENCES, SOURCES, WAREHOUSE
 from starloom.sources.logs import Logs
 
 
-def build_dimension_deltas(logs: Logs, lo=None, hi=None, names: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The five changing dimensions' rows for window ``(lo, hi]``: changed keys
-    plus, for the two joined dimensions, keys whose parent changed."""
-    names = names if names is not None else currency_names(logs.spark)
-    return {
-        "dim_counterparty": D.counterparty_refresh(logs["counterparty"], logs["address"], lo, hi),
-        "dim_currency": D.dim_currency(logs["currency"], names, lo, hi),
-        "dim_design": D.dim_design(logs["design"], lo, hi),
-        "dim_location": D.dim_location(logs["address"], lo, hi),
-        "dim_staff": D.staff_refresh(logs["staff"], logs["department"], lo, hi),
-    }
-
-
-def build_deltas(logs: Logs, lo=None, hi=None, names: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The six star deltas of window ``(lo, hi]``."""
-    out = build_dimension_deltas(logs, lo, hi, names)
-    out["fact_sales_order"] = fact_delta(logs["sales_order"], lo, hi)
-    return out
-
-
 def rejection_reasons(rows: DataFrame, valid_dims: dict[str, DataFrame],
                       calendar_start: dt.date = DEFAULT_START,
                       calendar_end: dt.date = DEFAULT_END) -> DataFrame:
@@ -98,11 +78,6 @@ class Star:
         """The accepted fact versions with serial ids and typed agreed dates."""
         return _typed(self.numbered.where(F.size("reasons") == 0), with_id=True)
 
-    @property
-    def fact_rejects(self) -> DataFrame:
-        return self.numbered.where(F.size("reasons") > 0).select(
-            "sales_record_id", "sales_order_id", "last_updated", "first_checked_at", "reasons")
-
     @property
     def fact_current(self) -> DataFrame:
         """The current accepted version of every order, with its serial id."""
@@ -171,5 +146,4 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-__all__ = ["Star", "build_deltas", "build_dimension_deltas", "build_star", "rejection_reasons",
-           "star_dimensions", "CHANGING_DIMENSIONS"]
+__all__ = ["Star", "build_star", "rejection_reasons", "star_dimensions"]

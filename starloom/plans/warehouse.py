@@ -109,10 +109,6 @@ class Warehouse:
         self._created = True
         return self
 
-    def _empty(self, schema: T.StructType) -> DataFrame:
-        full = T.StructType(list(schema.fields) + [T.StructField("run", T.LongType(), True)])
-        return self.spark.createDataFrame([], full)
-
     def commits(self) -> DataFrame:
         """Every published run's commit rows."""
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits"))
