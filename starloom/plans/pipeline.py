@@ -38,7 +38,7 @@ from starloom.operators.checks import AGREED_DATE_COLUMNS
 from starloom.operators.facts import DELTA_COLUMNS, assign_serial_ids, fact_columns
 from starloom.operators.versions import first_captures, in_window, up_to
 from starloom.plans.star import rejection_reasons
-from starloom.plans.warehouse import DIMENSIONS, TABLES, Warehouse, run_id
+from starloom.plans.warehouse import DIMENSIONS, TABLES, Warehouse, few, run_id
 from starloom.schemas import CHECKED_AT, ROW_SEQ, SOURCE_ORDER, SOURCES, WAREHOUSE, source
 from starloom.sources.extract import DEFAULT_WATERMARK, extract_window
 from starloom.sources.files import exists
@@ -130,7 +130,7 @@ class ChangeLog(Logs):
         df = self.spark.read.schema(schema).parquet(f"{self.root}/{t.log_name}")
         committed = self.manifests().select(
             F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', hi)").alias("run")).distinct()
-        return df.join(committed, "run", "left_semi").drop("run")
+        return df.join(few(committed, committed.count()), "run", "left_semi").drop("run")
 
     def write_run(self, table: str, rows: DataFrame, hi) -> None:
         (

@@ -51,6 +51,9 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("row", T.StringType(), True),
 ])
 
+# Run ids that may be broadcast: 8 MB of them.
+BROADCAST_RUNS = 1_000_000
+
 DIMENSIONS = CHANGING_DIMENSIONS + DECLARED_DIMENSIONS
 TABLES = DIMENSIONS + ["fact_sales_order"]
 
@@ -63,12 +66,19 @@ def run_id(hi) -> int:
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def few(runs: DataFrame, count: int) -> DataFrame:
+    """Run ids to join with, sent to every task while they are few, so that the
+    rows they select stay where they are and only their partitions are read."""
+    return F.broadcast(runs) if count <= BROADCAST_RUNS else runs
+
+
 @dataclass
 class Commit:
     run_id: int
     lo: dt.datetime | None
     hi: dt.datetime
     next_record_id: int
+    runs: int
 
 
 class Warehouse:
@@ -119,17 +129,11 @@ class Warehouse:
             return self._last
         if not self.exists():
             return None
-        row = (
-            self.commits().groupBy("run_id", "lo", "hi")
-            .agg(F.max("next_record_id").alias("next_record_id"))
-            .orderBy(F.col("run_id").desc()).limit(1).collect()
-        )
+        newest = F.max(F.struct("run_id", "next_record_id", "lo", "hi")).alias("newest")
+        r = self.commits().agg(newest, F.count_distinct("run_id").alias("runs")).first()
         self._last_known = True
-        if not row:
-            self._last = None
-            return None
-        r = row[0]
-        self._last = Commit(r["run_id"], r["lo"], r["hi"], r["next_record_id"])
+        self._last = None if r.newest is None else Commit(
+            r.newest.run_id, r.newest.lo, r.newest.hi, r.newest.next_record_id, r.runs)
         return self._last
 
     def is_committed(self, hi) -> bool:
@@ -170,7 +174,7 @@ class Warehouse:
         runs = self.published_runs(through_run)
         if through_run is not None:
             df = df.where(F.col("run") <= F.lit(through_run))
-        return df.join(runs, "run", "left_semi")
+        return df.join(few(runs, last.runs if last else 0), "run", "left_semi")
 
     def dimension(self, name: str, through_run: int | None = None) -> DataFrame:
         """The current rows of a dimension: for each key, its row from the
