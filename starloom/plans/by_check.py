@@ -40,20 +40,37 @@ def refreshed_rows(logs: Logs, dimension: str) -> DataFrame:
     return versions_by_check(logs["design"], "design_id")
 
 
+def missing_columns(dimension: str) -> Column:
+    """Why a dimension refuses a row: its required columns that are null."""
+    return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in WAREHOUSE[dimension].required]))
+
+
+def dimension_rows(logs: Logs, dimension: str) -> DataFrame:
+    """A dimension after all runs: the newest valid row of each key."""
+    t = WAREHOUSE[dimension]
+    newest = F.max_by(F.struct(*t.columns), "valid_from").alias("newest")
+    return refreshed_rows(logs, dimension).where(F.size(missing_columns(dimension)) == 0).groupBy(t.key).agg(newest).select("newest.*")
+
+
 def present_from(logs: Logs, dimension: str) -> DataFrame:
     """Each key of a dimension with the first check after which the warehouse has it, ``present_from``."""
     t = WAREHOUSE[dimension]
-    valid = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in t.required])
-    return refreshed_rows(logs, dimension).where(valid).groupBy(t.key).agg(F.min("valid_from").alias("present_from"))
+    return refreshed_rows(logs, dimension).where(F.size(missing_columns(dimension)) == 0).groupBy(t.key).agg(F.min("valid_from").alias("present_from"))
 
 
-def order_versions(logs: Logs) -> DataFrame:
+def with_dates(versions: DataFrame) -> DataFrame:
+    """Agreed dates as dates."""
+    return versions.withColumns({c: date_from_text(c) for c in AGREED_DATE_COLUMNS})
+
+
+def judged_versions(logs: Logs) -> DataFrame:
     """Every version of every order, numbered, with the check that loaded it.
 
-    Columns: those of the fact (agreed dates as dates), ``last_updated``,
-    ``first_checked_at``, ``loaded_at`` (null if no check did), ``passes``
-    (whether it is valid against everything there in the end) and
-    ``failed_columns``, what is wrong even then.
+    Columns: those of the fact (agreed dates as text), ``last_updated``,
+    ``first_checked_at``, ``first_row_seq``, ``loaded_at`` (null if no check
+    did), ``reasons`` (why the first check refused it), ``passes`` (whether it
+    is valid against everything there in the end) and ``failed_columns``, what
+    is wrong even then.
     """
     columns = SOURCES["sales_order"].columns
     capture = F.struct(CHECKED_AT, ROW_SEQ)
@@ -64,28 +81,40 @@ def order_versions(logs: Logs) -> DataFrame:
     numbered = assign_serial_ids(versions, "first_checked_at", "sales_order_id", "first_row_seq")
 
     lacking: dict[str, Column] = {c: F.col(c).isNull() for c in DELTA_COLUMNS}
+    reasons = [F.when(is_invalid_date_text(c), F.lit(f"type:{c}")) for c in AGREED_DATE_COLUMNS]
+    reasons += [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in DELTA_COLUMNS]
     ready = []
     for column, dimension, _ in FACT_REFERENCES:
         if dimension == "dim_date":
             value = date_from_text(column) if column in AGREED_DATE_COLUMNS else F.col(column)
-            lacking[column] |= ~F.coalesce(value.between(F.lit(DEFAULT_START), F.lit(DEFAULT_END)), F.lit(False))
-            continue
-        known = present_from(logs, dimension).select(
-            F.col(WAREHOUSE[dimension].key).alias(f"_key_{column}"), F.col("present_from").alias(f"_from_{column}"))
-        numbered = numbered.join(known, F.col(column) == F.col(f"_key_{column}"), "left")
-        lacking[column] |= F.col(f"_from_{column}").isNull()
-        ready.append(F.col(f"_from_{column}"))
+            unknown = ~F.coalesce(value.between(F.lit(DEFAULT_START), F.lit(DEFAULT_END)), F.lit(False))
+            lacking[column] |= unknown
+        else:
+            value = F.col(column)
+            known = present_from(logs, dimension).select(
+                F.col(WAREHOUSE[dimension].key).alias(f"_key_{column}"), F.col("present_from").alias(f"_from_{column}"))
+            numbered = numbered.join(known, F.col(column) == F.col(f"_key_{column}"), "left")
+            since = F.col(f"_from_{column}")
+            lacking[column] |= since.isNull()
+            unknown = since.isNull() | (since > F.col("first_checked_at"))
+            ready.append(since)
+        reasons.append(F.when(value.isNotNull() & unknown, F.lit(f"foreign_key:{column}")))
     for column in AGREED_DATE_COLUMNS:
         lacking[column] |= is_invalid_date_text(column)
     failed = F.array_compact(F.array(*[F.when(lacking[c], F.lit(c)) for c in sorted(lacking)]))
     since = F.greatest(*ready)
     loaded = F.when(F.size("failed") == 0, F.array_min(F.filter("captures", lambda c: c >= F.col("since"))))
     return numbered.withColumns({"failed": failed, "since": since}).select(
-        "sales_record_id", *[date_from_text(c).alias(c) if c in AGREED_DATE_COLUMNS else F.col(c) for c in DELTA_COLUMNS],
-        "last_updated", "first_checked_at", loaded.alias("loaded_at"), (F.size("failed") == 0).alias("passes"),
+        "sales_record_id", *DELTA_COLUMNS, "last_updated", "first_checked_at", "first_row_seq", loaded.alias("loaded_at"),
+        F.array_compact(F.array(*reasons)).alias("reasons"), (F.size("failed") == 0).alias("passes"),
         F.array_join("failed", ",").alias("failed_columns"))
 
 
+def order_versions(logs: Logs) -> DataFrame:
+    """``judged_versions`` with agreed dates as dates."""
+    return with_dates(judged_versions(logs))
+
+
 def fact(logs: Logs) -> DataFrame:
     """The fact after all runs: each loaded version once."""
     return order_versions(logs).where("loaded_at is not null").select(*FACT_COLUMNS)

@@ -37,9 +37,10 @@ from starloom.operators.calendar import DEFAULT_END, DEFAULT_START, dim_date
 from starloom.operators.checks import AGREED_DATE_COLUMNS
 from starloom.operators.facts import DELTA_COLUMNS, assign_serial_ids, fact_columns
 from starloom.operators.versions import first_captures, in_window, up_to
+from starloom.plans import by_check
 from starloom.plans.star import rejection_reasons
 from starloom.plans.warehouse import DIMENSIONS, TABLES, Warehouse, few, run_id
-from starloom.schemas import CHECKED_AT, ROW_SEQ, SOURCE_ORDER, SOURCES, WAREHOUSE, source
+from starloom.schemas import CHANGING_DIMENSIONS, CHECKED_AT, ROW_SEQ, SOURCE_ORDER, SOURCES, STAR_SOURCES, WAREHOUSE, source
 from starloom.sources.extract import DEFAULT_WATERMARK, extract_window
 from starloom.sources.files import exists
 from starloom.sources.logs import Logs
@@ -72,6 +73,8 @@ TARGET_INPUTS = {
 }
 STAR_TARGETS = ["dim_counterparty", "dim_currency", "dim_design", "dim_location", "dim_staff",
                 "fact_sales_order"]
+# Refused rows keep their times to the microsecond.
+REJECT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 # Columns the fact delta carries for numbering and for skipping recaptures.
 FACT_LOAD_COLUMNS = ["last_updated", "first_checked_at", "first_row_seq", "is_new"]
 
@@ -324,7 +327,7 @@ class LoadResult:
 def _reject_rows(table: str, df: DataFrame, key: str) -> DataFrame:
     cols = [c for c in df.columns if c != "reasons"]
     return df.select(F.lit(table).alias("table_name"), F.col(key).cast("long").alias("key_value"),
-                     "reasons", F.to_json(F.struct(*cols)).alias("row"))
+                     "reasons", F.to_json(F.struct(*cols), REJECT_JSON).alias("row"))
 
 
 def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
@@ -379,7 +382,7 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
         accepted, obs = _count_and(accepted, "fact")
         wh.write_run("fact_sales_order", accepted, hi)
         loaded = int(obs.get["n"])
-        bad = judged.where(F.size("reasons") > 0).drop("is_new")
+        bad = judged.where(F.size("reasons") > 0).drop("is_new").withColumn("rejected_at", ts_lit(hi))
         rejects.append(_reject_rows("fact_sales_order", bad, "sales_order_id"))
         stats["fact_sales_order"] = [loaded, 0]
     else:
@@ -406,6 +409,55 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
     return LoadResult(summary_of(wh), skipped=False)
 
 
+def load_each_check(logs: Logs, wh: Warehouse) -> None:
+    """Bring the star to where one run per check of ``logs`` leaves it, in one commit.
+
+    The state follows from all checks at once (see ``starloom.plans.by_check``).
+    Only rows that differ from the published ones are written, and rows that a
+    check arriving late has made wrong are taken out; readers see the star
+    before or after all of it. Done again, it changes nothing.
+    """
+    wh.create(dim_date(wh.spark))
+    hi = newest_check(logs, STAR_SOURCES)
+    if hi is None:
+        return
+    last = wh.last_commit()
+    run = max(run_id(hi), last.run_id + 1) if last else run_id(hi)
+    versions = by_check.judged_versions(logs).persist(StorageLevel.MEMORY_AND_DISK)
+    tables = {name: by_check.dimension_rows(logs, name) for name in CHANGING_DIMENSIONS}
+    tables["fact_sales_order"] = by_check.with_dates(versions.where("loaded_at is not null")).select(
+        *WAREHOUSE["fact_sales_order"].columns)
+    refused = [_reject_rows("fact_sales_order", versions.where("loaded_at is null").select(
+        "sales_record_id", *DELTA_COLUMNS, "last_updated", "first_checked_at", "first_row_seq",
+        F.col("first_checked_at").alias("rejected_at"), "reasons"), "sales_order_id")]
+    for name in CHANGING_DIMENSIONS:
+        rows = by_check.refreshed_rows(logs, name).withColumn("reasons", by_check.missing_columns(name))
+        refused.append(_reject_rows(name, rows.where(F.size("reasons") > 0).select(
+            *WAREHOUSE[name].columns, F.col("valid_from").alias("rejected_at"), "reasons"), WAREHOUSE[name].key))
+    tables["rejects"] = reduce(lambda a, b: a.unionByName(b), refused)
+
+    def write(name: str) -> dict:
+        rows = tables[name]
+        if last is not None:
+            published = wh.rejects() if name == "rejects" else wh.table(name)
+            wh.remove(name, published.subtract(rows), run)
+            rows = rows.subtract(published)
+        obs = Observation(name)
+        of_table = (lambda t: F.col("table_name") == t) if name == "rejects" else (lambda t: F.lit(t == name))
+        counts = [F.count(F.when(of_table(t), 1)).alias(t) for t in tables if t != "rejects"]
+        wh.write_run(name, rows.observe(obs, *counts), run)
+        return obs.get
+
+    counts = in_parallel({name: (lambda name=name: write(name)) for name in tables})
+    rows_after = _rows_after(wh, run, last)
+    stats = [(n, rows_after[n], counts[n].get(n) or 0, counts["rejects"].get(n) or 0) for n in tables if n != "rejects"]
+    calendar_rows = wh.dim_date().count()
+    stats.append(("dim_date", calendar_rows, 0 if last else calendar_rows, 0))
+    next_id = versions.agg(F.max("sales_record_id")).first()[0] or 0
+    wh.publish(last.hi if last else None, hi, stats, next_id, run)
+    versions.unpersist()
+
+
 def _rows_after(wh: Warehouse, through_run: int, last) -> dict[str, int]:
     """Rows of every table including ``through_run``, counted in one job."""
     parts = [wh.dimension(name, through_run).agg(F.count(F.lit(1)).alias("n"))

@@ -5,6 +5,7 @@ Layout under ``root``:
 * ``<dimension>/run=<id>/`` - the dimension rows a run inserted or replaced;
 * ``fact_sales_order/run=<id>/`` - the fact versions a run appended;
 * ``rejects/run=<id>/`` - rows a run refused, with their reasons;
+* ``<table>_removed/run=<id>/`` - keys whose rows from earlier runs a run took out;
 * ``dim_date/`` - the calendar, written once;
 * ``_commits/`` - one small file per published run (one row per table).
 
@@ -17,7 +18,8 @@ retried run overwrites exactly those partitions (dynamic partition overwrite).
 Dimensions are stored as per-run deltas and resolved on read (the newest run
 wins for each key), so a run writes only the rows it changed instead of
 rewriting whole dimensions; ``compact`` folds the deltas into a base snapshot.
-Run ids are the run end ``hi`` in microseconds, so runs sort by time.
+Run ids are the run end ``hi`` in microseconds, so runs sort by time; a change
+that ends no later than the last run takes the id after it.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +53,8 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("row", T.StringType(), True),
 ])
 
+REMOVED_SCHEMA = T.StructType([T.StructField("removed_key", T.StringType(), False)])
+
 # Run ids that may be broadcast: 8 MB of them.
 BROADCAST_RUNS = 1_000_000
 
@@ -59,13 +63,22 @@ TABLES = DIMENSIONS + ["fact_sales_order"]
 
 
 def run_id(hi) -> int:
-    """The id of the run ending at ``hi``: microseconds since 1970 (no time zone)."""
+    """The id of the run ending at ``hi``: microseconds since 1970 (no time zone). An id stands for itself."""
+    if isinstance(hi, int):
+        return hi
     if isinstance(hi, str):
         hi = dt.datetime.fromisoformat(hi)
     delta = hi - dt.datetime(1970, 1, 1)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
+def removal_key(name: str) -> Column:
+    """What tells the rows of a table apart when some are taken out."""
+    if name == "rejects":
+        return F.sha2(F.concat_ws(" ", "table_name", "row"), 256)
+    return F.col(WAREHOUSE[name].key).cast("string")
+
+
 def few(runs: DataFrame, count: int) -> DataFrame:
     """Run ids to join with, sent to every task while they are few, so that the
     rows they select stay where they are and only their partitions are read."""
@@ -140,10 +153,11 @@ class Warehouse:
         last = self.last_commit()
         return last is not None and run_id(hi) <= last.run_id
 
-    def publish(self, lo, hi, stats: list[tuple[str, int, int, int]], next_record_id: int) -> None:
-        """Append the run's commit record: one file, written last."""
+    def publish(self, lo, hi, stats: list[tuple[str, int, int, int]], next_record_id: int,
+                run: int | None = None) -> None:
+        """Append the run's commit record: one file, written last. ``run`` is its id if not that of ``hi``."""
         rows = [
-            (run_id(hi), _as_dt(lo), _as_dt(hi), name, int(after), int(loaded), int(rejected), int(next_record_id))
+            (run_id(hi) if run is None else run, _as_dt(lo), _as_dt(hi), name, int(after), int(loaded), int(rejected), int(next_record_id))
             for name, after, loaded, rejected in stats
         ]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
@@ -164,6 +178,16 @@ class Warehouse:
         return runs
 
     def _runs(self, name: str, schema: T.StructType, through_run: int | None = None) -> DataFrame:
+        """The rows of ``name`` from the same runs as in ``_written``, without those that a later one took out."""
+        rows, table = self._written(name, schema, through_run), name.removesuffix("_base")
+        if not exists(self.spark, self.path(f"{table}_removed")):
+            return rows
+        removed = self._written(f"{table}_removed", REMOVED_SCHEMA, through_run).groupBy("removed_key").agg(
+            F.max("run").alias("removed_by"))
+        return (rows.join(removed, removal_key(table) == F.col("removed_key"), "left")
+                .where("removed_by is null or run >= removed_by").drop("removed_key", "removed_by"))
+
+    def _written(self, name: str, schema: T.StructType, through_run: int | None = None) -> DataFrame:
         """Partitions of ``name`` from published runs (and, when given, from the
         run ``through_run`` being loaded; later published runs are left out)."""
         full = T.StructType(list(schema.fields) + [T.StructField("run", T.LongType(), True)])
@@ -229,6 +253,10 @@ class Warehouse:
             .partitionBy("run").parquet(self.path(name))
         )
 
+    def remove(self, name: str, rows: DataFrame, hi) -> None:
+        """Take ``rows`` that earlier runs wrote out of a table, with the run ending at ``hi``."""
+        self.write_run(f"{name}_removed", rows.select(removal_key(name).alias("removed_key")), hi)
+
     def compact(self, name: str) -> None:
         """Fold a dimension's published deltas into a base snapshot at the last
         published run; later reads start from it."""
@@ -236,8 +264,8 @@ class Warehouse:
         if last is None:
             return
         rows = self.dimension(name).count()
-        self.write_run(f"{name}_base", self.dimension(name), last.hi)
-        self.publish(last.lo, last.hi, [(f"{name}_base", rows, rows, 0)], last.next_record_id)
+        self.write_run(f"{name}_base", self.dimension(name), last.run_id)
+        self.publish(last.lo, last.hi, [(f"{name}_base", rows, rows, 0)], last.next_record_id, last.run_id)
         self._compacted.pop(name, None)
 
 

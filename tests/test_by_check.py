@@ -16,7 +16,7 @@ from starloom.plans import by_check, jobs
 from starloom.plans import pipeline as P
 from starloom.plans.deletions import Deletions
 from starloom.plans.warehouse import Warehouse
-from starloom.schemas import CHECKED_AT, ROW_SEQ, SOURCE_ORDER, STAR_SOURCES, source
+from starloom.schemas import CHANGING_DIMENSIONS, CHECKED_AT, ROW_SEQ, SOURCE_ORDER, STAR_SOURCES, source
 from starloom.sources import packets
 from starloom.sources.logs import Logs
 from starloom.streaming import jobs as S
@@ -47,6 +47,11 @@ def test_all_checks_at_once_equal_runs_one_by_one(spark, yearly, scratch):
     assert len(ends) >= 3 and same(wh.fact(), by_check.fact(logs))
     rows = {r.table_name: r["rows"] for r in P.table_rows(wh).collect()}
     assert {r.table_name: r["rows"] for r in by_check.table_rows(logs).collect()}.items() <= rows.items()
+    whole = Warehouse(spark, f"{scratch}/whole")
+    P.load_each_check(logs, whole)
+    assert all(same(wh.table(name), whole.table(name)) for name in [*CHANGING_DIMENSIONS, "fact_sales_order"])
+    refused = [w.rejects().where("table_name = 'fact_sales_order'").select("key_value", F.array_sort("reasons").alias("reasons")) for w in (wh, whole)]
+    assert same(*refused)
     history = by_check.fact_current_history(logs)
     assert history.where("valid_to is null").count() == wh.fact().select("sales_order_id").distinct().count()
     assert history.count() > history.where("valid_to is null").count()
@@ -98,8 +103,21 @@ def test_sales_replace_revised_orders_across_files(spark, small, scratch):
 
 def test_star_from_files_in_any_order(spark, small, scratch):
     names = [source(n).log_name for n in STAR_SOURCES]
-    got = in_three_steps(spark, small, names, scratch, lambda i, o: S.stream_fact_append(spark, i, o, max_files=1))
-    assert same(got, by_check.fact(Logs(spark, small)))
+    seen = []
+
+    def run(i, o):
+        got = S.stream_fact_append(spark, i, o, max_files=1)
+        seen.append((S.star(spark, o).commits().select("run_id").distinct().count(), got.count()))
+        return got
+
+    got, logs = in_three_steps(spark, small, names, scratch, run), Logs(spark, small)
+    assert same(got, by_check.fact(logs))
+    assert [commits for commits, _ in seen] == [2, 3] and 0 < seen[0][1] < seen[1][1]
+    star = S.star(spark, f"{scratch}/out")
+    assert all(same(star.dimension(name), by_check.dimension_rows(logs, name)) for name in CHANGING_DIMENSIONS)
+    held = by_check.order_versions(logs).where("loaded_at is null").count()
+    refused = star.rejects().where("table_name = 'fact_sales_order'")
+    assert refused.count() == held and refused.where("size(reasons) = 0").count() == 0
 
 
 def test_alarms_are_readable_between_files(spark, data_dir, scratch):
