@@ -144,13 +144,3 @@ def fact_current_history(logs: Logs) -> DataFrame:
     valid_to = F.lead("loaded_at").over(Window.partitionBy("sales_order_id").orderBy("loaded_at"))
     rest = [c for c in FACT_COLUMNS if c not in ("sales_order_id", "sales_record_id")]
     return changes.select("sales_order_id", F.col("loaded_at").alias("valid_from"), valid_to.alias("valid_to"), "sales_record_id", *rest)
-
-
-def rejects_reload(logs: Logs) -> DataFrame:
-    """Versions that no run loaded, validated again against what is there after the last one.
-
-    ``loaded`` tells whether a version passes now; ``failed_columns`` what still fails.
-    """
-    return order_versions(logs).where("loaded_at is null").select(
-        "sales_record_id", "sales_order_id", "last_updated", F.col("first_checked_at").alias("rejected_at"),
-        F.col("passes").alias("loaded"), "failed_columns")

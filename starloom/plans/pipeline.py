@@ -458,6 +458,45 @@ def load_each_check(logs: Logs, wh: Warehouse) -> None:
     versions.unpersist()
 
 
+RELOAD_SCHEMA = T.StructType([
+    *[T.StructField(c, T.StringType()) if c in AGREED_DATE_COLUMNS else WAREHOUSE["fact_sales_order"].schema[c]
+      for c in WAREHOUSE["fact_sales_order"].columns],
+    T.StructField("last_updated", T.TimestampNTZType()), T.StructField("rejected_at", T.TimestampNTZType())])
+
+
+def reload_rejects(wh: Warehouse) -> DataFrame:
+    """Validate the order versions among the rejects again, against the dimensions as published now.
+
+    Those that pass are appended to the fact and leave the rejects, in one
+    commit. Returns each version validated: ``loaded`` tells whether it passed,
+    ``failed_columns`` what still fails.
+    """
+    last = wh.last_commit()
+    run = last.run_id + 1
+    held = wh.rejects().where("table_name = 'fact_sales_order'")
+    rows = held.select("table_name", "row", F.from_json("row", RELOAD_SCHEMA, REJECT_JSON).alias("version")).select(
+        "table_name", "row", "version.*")
+    calendar = wh.dim_date().agg(F.min("date_id").alias("start"), F.max("date_id").alias("end")).first()
+    judged = rejection_reasons(rows, {name: wh.dimension(name) for name in DIMENSIONS}, calendar.start, calendar.end)
+    # Stored, so that what is returned doesn't change with the tables it came from.
+    wh.write_run("reloads", judged, run)
+    judged = wh.spark.read.schema(T.StructType([*judged.schema.fields, T.StructField("run", T.LongType())])).parquet(
+        wh.path("reloads")).where(F.col("run") == run).drop("run")
+    passing = judged.where(F.size("reasons") == 0)
+    loaded = passing.count()
+    if loaded:
+        wh.write_run("fact_sales_order", by_check.with_dates(passing).select(*WAREHOUSE["fact_sales_order"].columns), run)
+        wh.remove("rejects", passing, run)
+        rows_after = _rows_after(wh, run, last)
+        known = [r.table_name for r in summary_of(wh).select("table_name").collect()]
+        rows_after["dim_date"] = wh.dim_date().count()
+        wh.publish(last.hi, last.hi, [(n, rows_after[n], loaded if n == "fact_sales_order" else 0, 0) for n in known],
+                   last.next_record_id, run)
+    failed = F.array_sort(F.array_distinct(F.transform("reasons", lambda r: F.substring_index(r, ":", -1))))
+    return judged.select("sales_record_id", "sales_order_id", "last_updated", "rejected_at",
+                         (F.size("reasons") == 0).alias("loaded"), F.array_join(failed, ",").alias("failed_columns"))
+
+
 def _rows_after(wh: Warehouse, through_run: int, last) -> dict[str, int]:
     """Rows of every table including ``through_run``, counted in one job."""
     parts = [wh.dimension(name, through_run).agg(F.count(F.lit(1)).alias("n"))

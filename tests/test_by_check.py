@@ -63,6 +63,35 @@ def test_a_reference_that_comes_later_does_not_admit_an_order(spark, data_dir):
     assert first.loaded_at is None and first.passes
 
 
+def test_rejected_orders_are_loaded_once_their_references_are_there(spark, small, scratch):
+    # Order 1 made up to come before its counterparty, order 2 with a date that is none.
+    for name in STAR_SOURCES:
+        log = Logs(spark, small)[name]
+        if name == "sales_order":
+            log = log.where("sales_order_id <= 3").withColumn("agreed_payment_date", F.when(
+                F.col("sales_order_id") == 2, "2024-02-31").otherwise(F.col("agreed_payment_date")))
+            early = log.where("sales_order_id = 1").agg(F.min(CHECKED_AT)).first()[0]
+            buyer = log.where("sales_order_id = 1").first().counterparty_id
+        log.write.parquet(f"{scratch}/in/{source(name).log_name}.parquet")
+    late = Logs(spark, small)["counterparty"].withColumn(CHECKED_AT, F.when(
+        F.col("counterparty_id") == buyer, F.lit("2030-01-01").cast("timestamp_ntz")).otherwise(F.col(CHECKED_AT)))
+    late.write.mode("overwrite").parquet(f"{scratch}/in/counterparty.parquet")
+
+    wh = lambda: Warehouse(spark, f"{scratch}/out/warehouse")
+    first = jobs.rejects_reload(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    by_order = {r.sales_order_id: r for r in first}
+    assert by_order[1].loaded and by_order[1].failed_columns == ""
+    assert min(r.rejected_at for r in first if r.sales_order_id == 1) == early
+    assert not by_order[2].loaded and by_order[2].failed_columns == "agreed_payment_date"
+    loaded = {r.sales_record_id for r in first if r.loaded}
+    ids = [r.sales_record_id for r in wh().fact().collect()]
+    assert loaded <= set(ids) and len(ids) == len(set(ids))
+    assert wh().rejects().where("table_name = 'fact_sales_order'").count() == len(first) - len(loaded)
+    again = jobs.rejects_reload(spark, f"{scratch}/in", f"{scratch}/out").collect()
+    assert {r.sales_record_id for r in again} == {r.sales_record_id for r in first if not r.loaded}
+    assert not any(r.loaded for r in again) and wh().fact().count() == len(ids)
+
+
 def test_loading_takes_up_where_the_warehouse_ends(spark, small, scratch):
     logs, wh = Logs(spark, small), Warehouse(spark, f"{scratch}/wh")
     for hi in ("2024-12-31 00:00:00", "2024-06-30 00:00:00", "2025-03-31 00:00:00", None, None):
