@@ -104,6 +104,8 @@ def quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col
     seen = written(rows.mapInArrow(described, f"id {kind}, host string, path string, size long, features array<float>"), "features")
 
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), (F.col(label_col) > 0).alias("label"))
+    # Labels of other documents don't count.
+    known = written(known.join(seen.select("id"), "id", "left_semi"), "labels")
     # A cut by hash leaves little more than the sample to sort, however many labels there are.
     part = min(1.0, 1.2 * most_labels / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(part * 1_000_000))

@@ -377,6 +377,16 @@ def test_sparse_sites_shrink_to_their_host(spark):
     assert found[5000].site_rate < 0.35 and found[5001].site_rate > 0.85
 
 
+def test_quality_draws_only_labels_of_the_documents(spark):
+    # Texts made up for the test.
+    docs = spark.range(200).selectExpr("id as doc_id", "if(id % 2 = 0, 'a calm report on rivers and their towns', 'WIN $$$ 999 !!! CLICK') as text",
+                                       "string(id % 2) as host", "'' as path")
+    own = docs.selectExpr("doc_id", "int(doc_id % 2 = 0) as quality")
+    others = spark.range(1_000, 1_001_000).selectExpr("id as doc_id", "1 as quality")
+    found = quality.quality(docs, own.union(others), most_labels=200).where("not good").select("id").collect()
+    assert {r.id for r in found} == set(range(1, 200, 2))
+
+
 def test_quality_without_labels_keeps_all(odd_docs, spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     docs = odd_docs.withColumns({"host": F.lit(None).cast("string"), "path": F.lit(None).cast("string")})
