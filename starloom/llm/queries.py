@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import byte_bpe, chat, exact, fingerprints, mixing, personal, quality, secrets, similar, warc
+from starloom.llm import (
+    byte_bpe, chat, clusters, exact, filter_audit, fingerprints, languages, mixing, personal, quality, secrets, similar, warc,
+)
 from starloom.llm.chat import turns_of, unescaped
 from starloom.llm.common import table
 from starloom.llm.spans import listed, number_of
@@ -135,3 +137,32 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def _judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return quality.quality(docs, labels, host_col="source", path_col="lang")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, and how tight it is."""
+    found = clusters.clusters(table(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove per language, in every order.
+
+    A: under 200 words; B: fewer than half of the words are different; C: more
+    than 3% capitals; D: symbols; E: a copy of a document with a smaller id.
+    """
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    docs = filter_audit.measures(table(spark, folder, "documents")).join(labels, F.col("id") == F.col("doc_id"), "left")
+    return filter_audit.audit(docs, {
+        "A": F.col("words") < 200, "B": 100 * F.col("different") < 50 * F.col("words"),
+        "C": 100 * F.col("capitals") > 3 * F.col("points"), "D": F.col("symbols") > 0, "E": F.col("copy")})
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of those that name one."""
+    docs = table(spark, folder, "documents").withColumn("held_out", languages.in_fold("doc_id", 2))
+    found = languages.languages(docs, languages.samples(docs.where("not held_out")))
+    return found.select(F.col("id").alias("doc_id"), languages.in_fold("id", 2).alias("held_out"),
+                        F.col("language").alias("lang_pred"), "score", "certain")
