@@ -52,6 +52,11 @@ def fact_columns(agreed_dates_as_text: bool = True) -> list[Column]:
     ]
 
 
+def version_hash() -> Column:
+    """Tells the versions of an order apart: a hash of all source columns, and of which are null."""
+    return F.xxhash64(*SALES.columns, *[F.col(c).isNull() for c in SALES.columns])
+
+
 def fact_delta(sales_order: DataFrame, lo=None, hi=None) -> DataFrame:
     """One row per distinct order version captured in ``(lo, hi]``, in the
     fact delta's shape (agreed dates as stored text)."""

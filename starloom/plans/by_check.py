@@ -18,7 +18,7 @@ from starloom.functions.currency import currency_names
 from starloom.functions.dates import date_from_text, is_invalid_date_text
 from starloom.operators.calendar import DEFAULT_END, DEFAULT_START, dim_date
 from starloom.operators.checks import AGREED_DATE_COLUMNS
-from starloom.operators.facts import DELTA_COLUMNS, assign_serial_ids, fact_columns
+from starloom.operators.facts import DELTA_COLUMNS, assign_serial_ids, fact_columns, version_hash
 from starloom.operators.history import counterparty_history, staff_history, versions_by_check
 from starloom.schemas import CHANGING_DIMENSIONS, CHECKED_AT, FACT_REFERENCES, ROW_SEQ, SOURCES, WAREHOUSE
 from starloom.sources.logs import Logs
@@ -67,7 +67,7 @@ def judged_versions(logs: Logs) -> DataFrame:
     """Every version of every order, numbered, with the check that loaded it.
 
     Columns: those of the fact (agreed dates as text), ``last_updated``,
-    ``first_checked_at``, ``first_row_seq``, ``loaded_at`` (null if no check
+    ``first_checked_at``, ``first_row_seq``, ``version`` (its hash), ``loaded_at`` (null if no check
     did), ``reasons`` (why the first check refused it), ``passes`` (whether it
     is valid against everything there in the end) and ``failed_columns``, what
     is wrong even then.
@@ -77,7 +77,7 @@ def judged_versions(logs: Logs) -> DataFrame:
     versions = logs["sales_order"].groupBy(*columns).agg(
         F.min(capture).alias("first"), F.collect_set(CHECKED_AT).alias("captures")).select(
         *fact_columns(), "last_updated", F.col(f"first.{CHECKED_AT}").alias("first_checked_at"),
-        F.col(f"first.{ROW_SEQ}").alias("first_row_seq"), "captures")
+        F.col(f"first.{ROW_SEQ}").alias("first_row_seq"), "captures", version_hash().alias("version"))
     numbered = assign_serial_ids(versions, "first_checked_at", "sales_order_id", "first_row_seq")
 
     lacking: dict[str, Column] = {c: F.col(c).isNull() for c in DELTA_COLUMNS}
@@ -105,7 +105,7 @@ def judged_versions(logs: Logs) -> DataFrame:
     since = F.greatest(*ready)
     loaded = F.when(F.size("failed") == 0, F.array_min(F.filter("captures", lambda c: c >= F.col("since"))))
     return numbered.withColumns({"failed": failed, "since": since}).select(
-        "sales_record_id", *DELTA_COLUMNS, "last_updated", "first_checked_at", "first_row_seq", loaded.alias("loaded_at"),
+        "sales_record_id", *DELTA_COLUMNS, "last_updated", "first_checked_at", "first_row_seq", "version", loaded.alias("loaded_at"),
         F.array_compact(F.array(*reasons)).alias("reasons"), (F.size("failed") == 0).alias("passes"),
         F.array_join("failed", ",").alias("failed_columns"))
 

@@ -353,11 +353,14 @@ def fact_current_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return by_check.fact_current_history(Logs(spark, source_dir))
 
 
-def rejects_reload(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the warehouse as one run per check does, then load what it rejected and is valid by now."""
+def rejects_reload(spark: SparkSession, source_dir: str, out_dir: str | None = None, ends: list | None = None) -> DataFrame:
+    """Load the warehouse by runs with the given ``ends``, or one per check, then load what they rejected and is valid by now."""
     wh = Warehouse(spark, f"{out_dir or work_dir(spark, 'reload')}/warehouse")
     if wh.last_commit() is None:
-        P.load_each_check(Logs(spark, source_dir), wh)
+        if ends:
+            P.catch_up(Logs(spark, source_dir), wh, ends)
+        else:
+            P.load_each_check(Logs(spark, source_dir), wh)
     return P.reload_rejects(wh)
 
 

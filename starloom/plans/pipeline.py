@@ -35,7 +35,7 @@ from starloom.functions.time import ts_lit
 from starloom.operators import dimensions as D
 from starloom.operators.calendar import DEFAULT_END, DEFAULT_START, dim_date
 from starloom.operators.checks import AGREED_DATE_COLUMNS
-from starloom.operators.facts import DELTA_COLUMNS, assign_serial_ids, fact_columns
+from starloom.operators.facts import DELTA_COLUMNS, assign_serial_ids, fact_columns, version_hash
 from starloom.operators.versions import first_captures, in_window, up_to
 from starloom.plans import by_check
 from starloom.plans.star import rejection_reasons
@@ -75,8 +75,8 @@ STAR_TARGETS = ["dim_counterparty", "dim_currency", "dim_design", "dim_location"
                 "fact_sales_order"]
 # Refused rows keep their times to the microsecond.
 REJECT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-# Columns the fact delta carries for numbering and for skipping recaptures.
-FACT_LOAD_COLUMNS = ["last_updated", "first_checked_at", "first_row_seq", "is_new"]
+# What the rejects keep of an order version, beside its reasons.
+REFUSED_COLUMNS = ["sales_record_id", *DELTA_COLUMNS, "last_updated", "first_checked_at", "first_row_seq", "version", "rejected_at"]
 
 
 def _dt(v) -> dt.datetime | None:
@@ -206,28 +206,10 @@ def ingest_manifest(logs: Logs, lo, hi) -> DataFrame:
 
 def fact_load_delta(sales_order: DataFrame, lo, hi) -> DataFrame:
     """Order versions captured in ``(lo, hi]`` in the fact delta's shape, plus
-    ``last_updated``, the version's first capture and ``is_new``: whether it was
-    first captured in this window (a recapture of an older version is not).
-
-    Only keys captured in the window are looked up in the earlier history, so
-    the cost follows the run, not the whole log.
-    """
-    cols = SOURCES["sales_order"].columns
-    window_versions = first_captures(in_window(sales_order, lo, hi), cols)
-    if lo is None:
-        marked = window_versions.withColumn("is_new", F.lit(True))
-    else:
-        keys = in_window(sales_order, lo, hi).select("sales_order_id").distinct()
-        earlier = (
-            up_to(sales_order, lo).join(keys, "sales_order_id", "left_semi")
-            .select(*cols).distinct().withColumn("_seen", F.lit(True))
-        )
-        same = reduce(lambda x, y: x & y, [window_versions[c].eqNullSafe(earlier[c]) for c in cols])
-        marked = window_versions.join(earlier, same, "left").select(
-            *[window_versions[c] for c in cols], "first_checked_at", "first_row_seq",
-            earlier["_seen"].isNull().alias("is_new"),
-        )
-    return marked.select(*fact_columns(), "last_updated", "first_checked_at", "first_row_seq", "is_new")
+    ``last_updated``, their first capture in the window, and ``version``, the
+    hash by which the load recognises those it has met before."""
+    return first_captures(in_window(sales_order, lo, hi), SOURCES["sales_order"].columns).select(
+        *fact_columns(), "last_updated", "first_checked_at", "first_row_seq", version_hash().alias("version"))
 
 
 def star_deltas(logs: Logs, lo, hi, changed: dict[str, bool] | None = None,
@@ -330,16 +312,36 @@ def _reject_rows(table: str, df: DataFrame, key: str) -> DataFrame:
                      "reasons", F.to_json(F.struct(*cols), REJECT_JSON).alias("row"))
 
 
+def judged_orders(wh: Warehouse, versions: DataFrame, next_id: int, calendar_start: dt.date, calendar_end: dt.date,
+                  through_run: int | None = None) -> DataFrame:
+    """The captured order versions that the fact lacks, with ``reasons`` why it can't have them.
+
+    A version met for the first time is numbered after ``next_id`` (``is_new``).
+    One that was refused before and is captured again keeps its record id and
+    is judged again. Only the versions of the captured orders are looked up.
+    """
+    known = wh.order_versions(versions).select(
+        F.col("sales_order_id").alias("_order"), F.col("version").alias("_version"), F.col("sales_record_id").alias("known_id"), "loaded")
+    met = versions.join(known, (F.col("sales_order_id") == F.col("_order")) & (F.col("version") == F.col("_version")), "left").drop(
+        "_order", "_version")
+    new = assign_serial_ids(met.where("known_id is null"), "first_checked_at", "sales_order_id", "first_row_seq", start=next_id)
+    again = met.where("not loaded").withColumn("sales_record_id", F.col("known_id"))
+    missing = new.unionByName(again).withColumn("is_new", F.col("known_id").isNull()).drop("known_id", "loaded")
+    return rejection_reasons(missing, {name: wh.dimension(name, through_run) for name in DIMENSIONS}, calendar_start, calendar_end)
+
+
 def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
                calendar_start: dt.date = DEFAULT_START, calendar_end: dt.date = DEFAULT_END) -> LoadResult:
     """Validate and apply one run's deltas, dimensions before the fact, then
     publish the run. A run at or before the last published one changes nothing.
 
     Dimension rows with null required columns or repeated keys are rejected.
-    New fact versions (first captured in this window) are numbered after the
-    last published id, in first-capture order, and rejected when a date is not
+    Order versions that aren't in the fact yet are numbered after the last
+    published id, in first-capture order, and rejected when a date is not
     valid, a required column is null, or a reference is missing from the
-    dimensions after this run or from the calendar.
+    dimensions after this run or from the calendar. A rejected version that a
+    later run captures again is loaded then if it has become valid, and leaves
+    the rejects.
     """
     spark = wh.spark
     last = wh.last_commit()
@@ -349,6 +351,7 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
     wh.create(dim_date(spark, calendar_start, calendar_end))
     calendar_rows = (calendar_end - calendar_start).days + 1
     this_run = run_id(hi)
+    facts_before = fact_rows(wh)
     stats: dict[str, list[int]] = {}
     rejects: list[DataFrame] = []
     # Judged rows feed both the table write and the rejects write; they are
@@ -366,41 +369,38 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
     loaded = in_parallel({n: (lambda n=n: load_dimension(n)) for n in DIMENSIONS if deltas.get(n) is not None})
     for name in DIMENSIONS:
         stats[name] = [loaded.get(name, 0), 0]
+    stats["fact_sales_order"] = [0, 0]
 
-    dims_now = {name: wh.dimension(name, this_run) for name in DIMENSIONS}
     next_id = last.next_record_id if last else 0
-    fact_delta = deltas.get("fact_sales_order")
-    if fact_delta is not None:
-        new = fact_delta.where("is_new")
-        numbered = assign_serial_ids(new, "first_checked_at", "sales_order_id", "first_row_seq", start=next_id)
-        judged = rejection_reasons(numbered, dims_now, calendar_start, calendar_end).persist(
+    if deltas.get("fact_sales_order") is not None:
+        judged = judged_orders(wh, deltas["fact_sales_order"], next_id, calendar_start, calendar_end, this_run).persist(
             StorageLevel.MEMORY_AND_DISK)
         held.append(judged)
-        accepted = judged.where(F.size("reasons") == 0).select(
-            "sales_record_id",
-            *[date_from_text(c).alias(c) if c in AGREED_DATE_COLUMNS else F.col(c) for c in DELTA_COLUMNS])
-        accepted, obs = _count_and(accepted, "fact")
-        wh.write_run("fact_sales_order", accepted, hi)
-        loaded = int(obs.get["n"])
-        bad = judged.where(F.size("reasons") > 0).drop("is_new").withColumn("rejected_at", ts_lit(hi))
-        rejects.append(_reject_rows("fact_sales_order", bad, "sales_order_id"))
-        stats["fact_sales_order"] = [loaded, 0]
-    else:
-        stats["fact_sales_order"] = [0, 0]
+        valid = F.size("reasons") == 0
+        new, accepted, refused, freed = judged.agg(
+            F.count_if("is_new"), F.count_if(valid), F.count_if(~valid), F.count_if(valid & ~F.col("is_new"))).first()
+        wh.write_run("fact_sales_order", by_check.with_dates(judged.where(valid)).select(*WAREHOUSE["fact_sales_order"].columns), hi)
+        wh.write_versions(judged.where(F.col("is_new") | valid).select(
+            "sales_order_id", "version", "sales_record_id", valid.alias("loaded"), F.lit(False).alias("reloaded")), hi)
+        if freed:
+            passed = judged.where(valid & ~F.col("is_new")).select(F.col("sales_record_id").cast("string").alias("_passed"))
+            wh.remove("rejects", wh.rejects().where("table_name = 'fact_sales_order'").join(
+                passed, F.get_json_object("row", "$.sales_record_id") == F.col("_passed"), "left_semi"), hi)
+        rejects.append(_reject_rows("fact_sales_order", judged.where(~valid & F.col("is_new")).withColumn(
+            "rejected_at", ts_lit(hi)).select(*REFUSED_COLUMNS, "reasons"), "sales_order_id"))
+        stats["fact_sales_order"] = [accepted, refused]
+        next_id += new  # every new version took an id, accepted or not
 
     if rejects:
         all_rejects = reduce(lambda a, b: a.unionByName(b), rejects)
         obs = Observation("rejects")
-        per_table = [F.sum(F.when(F.col("table_name") == n, 1).otherwise(0)).alias(n) for n in stats]
+        per_table = [F.sum(F.when(F.col("table_name") == n, 1).otherwise(0)).alias(n) for n in DIMENSIONS]
         wh.write_run("rejects", all_rejects.observe(obs, *per_table), hi)
         counts = obs.get
-        for name in stats:
+        for name in DIMENSIONS:
             stats[name][1] = int(counts.get(name) or 0)
-    if fact_delta is not None:
-        # Every new version took an id, accepted or not.
-        next_id += stats["fact_sales_order"][0] + stats["fact_sales_order"][1]
 
-    rows_after = _rows_after(wh, this_run, last)
+    rows_after = _dimension_rows(wh, DIMENSIONS, this_run) | {"fact_sales_order": facts_before + stats["fact_sales_order"][0]}
     published = [(n, rows_after[n], stats[n][0], stats[n][1]) for n in DIMENSIONS + ["fact_sales_order"]]
     published.append(("dim_date", calendar_rows, calendar_rows if created_now else 0, 0))
     wh.publish(lo, hi, published, next_id)
@@ -423,34 +423,42 @@ def load_each_check(logs: Logs, wh: Warehouse) -> None:
         return
     last = wh.last_commit()
     run = max(run_id(hi), last.run_id + 1) if last else run_id(hi)
-    versions = by_check.judged_versions(logs).persist(StorageLevel.MEMORY_AND_DISK)
+    # Versions that were loaded from the rejects stay loaded.
+    reloaded = wh.order_versions().where("reloaded").select("sales_order_id", "version", "reloaded")
+    versions = by_check.judged_versions(logs).join(reloaded, ["sales_order_id", "version"], "left").withColumn(
+        "loaded", F.col("loaded_at").isNotNull() | F.col("reloaded").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     tables = {name: by_check.dimension_rows(logs, name) for name in CHANGING_DIMENSIONS}
-    tables["fact_sales_order"] = by_check.with_dates(versions.where("loaded_at is not null")).select(
+    tables["fact_sales_order"] = by_check.with_dates(versions.where("loaded")).select(
         *WAREHOUSE["fact_sales_order"].columns)
-    refused = [_reject_rows("fact_sales_order", versions.where("loaded_at is null").select(
-        "sales_record_id", *DELTA_COLUMNS, "last_updated", "first_checked_at", "first_row_seq",
-        F.col("first_checked_at").alias("rejected_at"), "reasons"), "sales_order_id")]
+    tables["order_versions"] = versions.select("sales_order_id", "version", "sales_record_id", "loaded",
+                                               F.coalesce("reloaded", F.lit(False)).alias("reloaded"))
+    refused = [_reject_rows("fact_sales_order", versions.where("not loaded").withColumn(
+        "rejected_at", F.col("first_checked_at")).select(*REFUSED_COLUMNS, "reasons"), "sales_order_id")]
     for name in CHANGING_DIMENSIONS:
         rows = by_check.refreshed_rows(logs, name).withColumn("reasons", by_check.missing_columns(name))
         refused.append(_reject_rows(name, rows.where(F.size("reasons") > 0).select(
             *WAREHOUSE[name].columns, F.col("valid_from").alias("rejected_at"), "reasons"), WAREHOUSE[name].key))
     tables["rejects"] = reduce(lambda a, b: a.unionByName(b), refused)
 
-    def write(name: str) -> dict:
+    stars = [*CHANGING_DIMENSIONS, "fact_sales_order"]
+
+    def write(name: str) -> dict | None:
         rows = tables[name]
         if last is not None:
-            published = wh.rejects() if name == "rejects" else wh.table(name)
+            published = wh.table(name).select(*rows.columns)
             wh.remove(name, published.subtract(rows), run)
             rows = rows.subtract(published)
         obs = Observation(name)
+        if name == "order_versions":
+            return wh.write_versions(rows, run)
         of_table = (lambda t: F.col("table_name") == t) if name == "rejects" else (lambda t: F.lit(t == name))
-        counts = [F.count(F.when(of_table(t), 1)).alias(t) for t in tables if t != "rejects"]
+        counts = [F.count(F.when(of_table(t), 1)).alias(t) for t in stars]
         wh.write_run(name, rows.observe(obs, *counts), run)
         return obs.get
 
     counts = in_parallel({name: (lambda name=name: write(name)) for name in tables})
-    rows_after = _rows_after(wh, run, last)
-    stats = [(n, rows_after[n], counts[n].get(n) or 0, counts["rejects"].get(n) or 0) for n in tables if n != "rejects"]
+    rows_after = _dimension_rows(wh, CHANGING_DIMENSIONS, run) | {"fact_sales_order": versions.where("loaded").count()}
+    stats = [(n, rows_after[n], counts[n].get(n) or 0, counts["rejects"].get(n) or 0) for n in stars]
     calendar_rows = wh.dim_date().count()
     stats.append(("dim_date", calendar_rows, 0 if last else calendar_rows, 0))
     next_id = versions.agg(F.max("sales_record_id")).first()[0] or 0
@@ -461,7 +469,8 @@ def load_each_check(logs: Logs, wh: Warehouse) -> None:
 RELOAD_SCHEMA = T.StructType([
     *[T.StructField(c, T.StringType()) if c in AGREED_DATE_COLUMNS else WAREHOUSE["fact_sales_order"].schema[c]
       for c in WAREHOUSE["fact_sales_order"].columns],
-    T.StructField("last_updated", T.TimestampNTZType()), T.StructField("rejected_at", T.TimestampNTZType())])
+    T.StructField("last_updated", T.TimestampNTZType()), T.StructField("rejected_at", T.TimestampNTZType()),
+    T.StructField("version", T.LongType())])
 
 
 def reload_rejects(wh: Warehouse) -> DataFrame:
@@ -486,26 +495,30 @@ def reload_rejects(wh: Warehouse) -> DataFrame:
     loaded = passing.count()
     if loaded:
         wh.write_run("fact_sales_order", by_check.with_dates(passing).select(*WAREHOUSE["fact_sales_order"].columns), run)
+        wh.write_versions(passing.select("sales_order_id", "version", "sales_record_id", F.lit(True).alias("loaded"),
+                                         F.lit(True).alias("reloaded")), run)
         wh.remove("rejects", passing, run)
-        rows_after = _rows_after(wh, run, last)
-        known = [r.table_name for r in summary_of(wh).select("table_name").collect()]
-        rows_after["dim_date"] = wh.dim_date().count()
-        wh.publish(last.hi, last.hi, [(n, rows_after[n], loaded if n == "fact_sales_order" else 0, 0) for n in known],
-                   last.next_record_id, run)
+        before = summary_of(wh).collect()
+        wh.publish(last.hi, last.hi, [
+            (r.table_name, r.rows_after + loaded, loaded, 0) if r.table_name == "fact_sales_order" else (r.table_name, r.rows_after, 0, 0)
+            for r in before], last.next_record_id, run)
     failed = F.array_sort(F.array_distinct(F.transform("reasons", lambda r: F.substring_index(r, ":", -1))))
     return judged.select("sales_record_id", "sales_order_id", "last_updated", "rejected_at",
                          (F.size("reasons") == 0).alias("loaded"), F.array_join(failed, ",").alias("failed_columns"))
 
 
-def _rows_after(wh: Warehouse, through_run: int, last) -> dict[str, int]:
-    """Rows of every table including ``through_run``, counted in one job."""
-    parts = [wh.dimension(name, through_run).agg(F.count(F.lit(1)).alias("n"))
-             .select(F.lit(name).alias("t"), "n") for name in DIMENSIONS]
-    parts.append(wh._runs("fact_sales_order", WAREHOUSE["fact_sales_order"].schema, through_run)
-                 .agg(F.count(F.lit(1)).alias("n")).select(F.lit("fact_sales_order").alias("t"), "n"))
+def _dimension_rows(wh: Warehouse, names: list[str], through_run: int) -> dict[str, int]:
+    """Rows of dimensions including ``through_run``, counted in one job."""
+    parts = [wh.dimension(name, through_run).agg(F.count("*").alias("n")).select(F.lit(name).alias("t"), "n") for name in names]
     return {r["t"]: int(r["n"]) for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
 
 
+def fact_rows(wh: Warehouse) -> int:
+    """Rows of the fact, as the last run's record tells."""
+    found = summary_of(wh).where("table_name = 'fact_sales_order'").select("rows_after").collect()
+    return int(found[0].rows_after) if found else 0
+
+
 def summary_of(wh: Warehouse) -> DataFrame:
     """The last published run's row per warehouse table: rows after it, rows
     it loaded and rows it rejected."""

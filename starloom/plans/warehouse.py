@@ -5,6 +5,7 @@ Layout under ``root``:
 * ``<dimension>/run=<id>/`` - the dimension rows a run inserted or replaced;
 * ``fact_sales_order/run=<id>/`` - the fact versions a run appended;
 * ``rejects/run=<id>/`` - rows a run refused, with their reasons;
+* ``order_versions/run=<id>/order_range=<n>/`` - the order versions a run met first or loaded;
 * ``<table>_removed/run=<id>/`` - keys whose rows from earlier runs a run took out;
 * ``dim_date/`` - the calendar, written once;
 * ``_commits/`` - one small file per published run (one row per table).
@@ -53,6 +54,21 @@ REJECT_SCHEMA = T.StructType([
     T.StructField("row", T.StringType(), True),
 ])
 
+# What is known of a version of an order, told apart by a hash of its columns: its
+# record id, and whether it is in the fact, or got there from the rejects.
+VERSION_SCHEMA = T.StructType([
+    T.StructField("sales_order_id", T.LongType()),
+    T.StructField("version", T.LongType()),
+    T.StructField("sales_record_id", T.LongType()),
+    T.StructField("loaded", T.BooleanType()),
+    T.StructField("reloaded", T.BooleanType()),
+    T.StructField("order_range", T.LongType()),
+])
+# Neighbouring order ids whose versions lie together.
+ORDER_RANGE = 1 << 20
+# Ranges of which a read may name each; one that touches more reads all.
+NAMED_RANGES = 1000
+
 REMOVED_SCHEMA = T.StructType([T.StructField("removed_key", T.StringType(), False)])
 
 # Run ids that may be broadcast: 8 MB of them.
@@ -76,9 +92,26 @@ def removal_key(name: str) -> Column:
     """What tells the rows of a table apart when some are taken out."""
     if name == "rejects":
         return F.sha2(F.concat_ws(" ", "table_name", "row"), 256)
+    if name == "order_versions":
+        return F.concat_ws(" ", "sales_order_id", "version")
     return F.col(WAREHOUSE[name].key).cast("string")
 
 
+def order_range(column: str = "sales_order_id") -> Column:
+    return F.floor(F.col(column) / ORDER_RANGE)
+
+
+def in_ranges(rows: DataFrame, keys: DataFrame, column: str, range_column: str) -> DataFrame:
+    """``rows`` from the partitions of ``range_column`` that hold any of the ids in ``column`` of ``keys``.
+
+    The ranges are named in the filter, so that no other partition is read.
+    """
+    touched = keys.select(order_range(column).alias("touched")).distinct().limit(NAMED_RANGES + 1).collect()
+    if len(touched) > NAMED_RANGES:
+        return rows
+    return rows.where(F.col(range_column).isin([r.touched for r in touched if r.touched is not None]))
+
+
 def few(runs: DataFrame, count: int) -> DataFrame:
     """Run ids to join with, sent to every task while they are few, so that the
     rows they select stay where they are and only their partitions are read."""
@@ -233,6 +266,19 @@ class Warehouse:
     def rejects(self) -> DataFrame:
         return self._runs("rejects", REJECT_SCHEMA).drop("run")
 
+    def order_versions(self, orders: DataFrame | None = None) -> DataFrame:
+        """Every known order version, or those of the ``sales_order_id`` in ``orders``, read from their ranges only."""
+        rows = self._runs("order_versions", VERSION_SCHEMA)
+        if orders is not None:
+            rows = in_ranges(rows, orders, "sales_order_id", "order_range").join(
+                orders.select("sales_order_id").distinct(), "sales_order_id", "left_semi")
+        newest = F.max_by(F.struct("sales_record_id", "loaded", "reloaded"), "run").alias("newest")
+        return rows.groupBy("sales_order_id", "version").agg(newest).select("sales_order_id", "version", "newest.*")
+
+    def write_versions(self, rows: DataFrame, hi) -> None:
+        """Record what the run ending at ``hi`` made of order versions."""
+        self.write_run("order_versions", rows.withColumn("order_range", order_range()).select(*VERSION_SCHEMA.names), hi, ["order_range"])
+
     def dim_date(self) -> DataFrame:
         return self.spark.read.schema(WAREHOUSE["dim_date"].schema).parquet(self.path("dim_date"))
 
@@ -241,16 +287,18 @@ class Warehouse:
             return self.fact()
         if name == "dim_date":
             return self.dim_date()
+        if name in ("rejects", "order_versions"):
+            return getattr(self, name)()
         return self.dimension(name)
 
     # Writing a run ------------------------------------------------------------
 
-    def write_run(self, name: str, df: DataFrame, hi) -> None:
-        """Write (or overwrite) one table's partition for the run ending at ``hi``."""
+    def write_run(self, name: str, df: DataFrame, hi, within: list[str] | None = None) -> None:
+        """Write (or overwrite) one table's partition for the run ending at ``hi``, divided by the columns ``within``."""
         (
             df.withColumn("run", F.lit(run_id(hi)).cast("long"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run").parquet(self.path(name))
+            .partitionBy("run", *(within or [])).parquet(self.path(name))
         )
 
     def remove(self, name: str, rows: DataFrame, hi) -> None:

@@ -115,7 +115,7 @@ def test_stream_star_equals_backfill_and_restarts_without_reapplying(spark, smal
     got = counts(S.stream_star(spark, small, f"{scratch}/star"))
     full = counts(jobs.initial_backfill(spark, small, out_dir=f"{scratch}/full"))
     assert len(got) == 7 and got.items() <= {k: v[:1] for k, v in full.items()}.items()
-    received = S.ReceivedLogs(spark, f"{scratch}/star/received")
+    received = S.ReceivedLogs(spark, f"{scratch}/star/checks")
     rows = received["sales_order"].count()
     assert rows == Logs(spark, small)["sales_order"].count()
     assert counts(S.stream_star(spark, small, f"{scratch}/star")) == got and received["sales_order"].count() == rows
