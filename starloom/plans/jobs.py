@@ -12,6 +12,8 @@ applied to a warehouse as it stood.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,13 @@ from starloom.operators import quality as Q
 from starloom.operators import tracing as TR
 from starloom.operators import versions as V
 from starloom.operators.analytics import sales_summary
+from starloom.operators.calendar import dim_date
 from starloom.plans import by_check
 from starloom.plans import pipeline as P
 from starloom.plans.snapshots import SnapshotTable
 from starloom.plans.star import build_star, star_dimensions
 from starloom.plans.warehouse import Warehouse
-from starloom.schemas import CHECKED_AT, SOURCE_ORDER, source
+from starloom.schemas import CHECKED_AT, SOURCE_ORDER, STAR_SOURCES, source
 from starloom.session import work_dir
 from starloom.sources import packets as PK
 from starloom.sources.extract import DEFAULT_WATERMARK, extract_window
@@ -250,6 +253,28 @@ def initial_backfill(spark: SparkSession, source_dir: str, hi=None, out_dir: str
     return P.initial_backfill(Logs(spark, source_dir), Warehouse(spark, f"{root}/warehouse"), hi)
 
 
+def warehouse_init(spark: SparkSession, source_dir: str, hi=None, out_dir: str | None = None) -> DataFrame:
+    """Drop and create all warehouse tables, load everything up to ``hi`` (the newest check), and describe what is stored."""
+    wh = Warehouse(spark, f"{out_dir or work_dir(spark, 'init')}/warehouse").recreate(dim_date(spark))
+    P.run_window(Logs(spark, source_dir), wh, hi)
+    return P.described_columns(wh)
+
+
+def quarter_ends(logs: Logs) -> list:
+    """The newest check of each quarter of a year in the logs of the star."""
+    checks = [logs[t].select(CHECKED_AT) for t in STAR_SOURCES]
+    newest = reduce(lambda a, b: a.unionByName(b), checks).groupBy(F.date_trunc("quarter", CHECKED_AT).alias("quarter")).agg(
+        F.max(CHECKED_AT).alias("end"))
+    return [r.end for r in newest.orderBy("end").collect()]
+
+
+def warehouse_compaction(spark: SparkSession, source_dir: str, ends: list | None = None, out_dir: str | None = None) -> DataFrame:
+    """Load the runs with the given ``ends`` (one per quarter), then fold the partitions they left into one per table."""
+    logs, wh = Logs(spark, source_dir), Warehouse(spark, f"{out_dir or work_dir(spark, 'compaction')}/warehouse")
+    P.catch_up(logs, wh, ends or quarter_ends(logs))
+    return P.fold_all(wh)
+
+
 def catch_up_batches(spark: SparkSession, source_dir: str, published_to=DEFAULT_BACKLOG[0],
                      ends=tuple(DEFAULT_BACKLOG[1]), out_dir: str | None = None) -> DataFrame:
     root = out_dir or work_dir(spark, "catchup")

@@ -564,22 +564,55 @@ def run_window(logs: Logs, wh: Warehouse, hi, deltas_root: str | None = None,
 
 
 def maybe_compact(wh: Warehouse, every: int) -> bool:
-    """Fold every dimension's per-run partitions into a base snapshot once
-    ``every`` runs were published since the last fold, so reading a dimension
-    never resolves more than ``every`` runs of deltas."""
+    """Fold the partitions of every dimension, and of what is known of order
+    versions, once ``every`` runs were published since the last fold, so that
+    reading one never resolves more than ``every`` runs. The fact is as large
+    as its history; ``fold_all`` folds it too, when a schedule says so."""
     if not every:
         return False
-    base = wh._base_run(DIMENSIONS[0])
+    base = wh._folded().get(DIMENSIONS[0])
     pending = (wh.commits().where(F.col("table_name").isin(TABLES))
                .where(F.col("run_id") > F.lit(base if base is not None else -1))
                .select("run_id").distinct().count())
     if pending < every:
         return False
-    for name in DIMENSIONS:
-        wh.compact(name)
+    for name in [*DIMENSIONS, "order_versions"]:
+        wh.fold(name)
     return True
 
 
+def fold_all(wh: Warehouse) -> DataFrame:
+    """Fold the changing dimensions, the fact and what is known of order versions.
+
+    One row per table of the star: ``table_name``, ``runs_folded`` (runs that
+    loaded rows into it), ``rows_loaded`` by them, ``rows_after``, and
+    ``differing``, the keys that a reader would see changed: always 0, as a
+    base that differs isn't used.
+    """
+    names = [*CHANGING_DIMENSIONS, "fact_sales_order"]
+    folded = {name: wh.fold(name) for name in [*names, "order_versions"]}
+    rows = wh.spark.createDataFrame([(n, *folded[n]) for n in names], "table_name string, rows_after long, differing long")
+    loaded = wh.commits().where("loaded > 0").groupBy("table_name").agg(
+        F.count_distinct("run_id").alias("runs_folded"), F.sum("loaded").alias("rows_loaded"))
+    return rows.join(loaded, "table_name", "left").select(
+        "table_name", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("runs_folded", "rows_loaded")], "rows_after", "differing")
+
+
+def described_columns(wh: Warehouse) -> DataFrame:
+    """Every column of every warehouse table as stored: ``table_name``,
+    ``position``, ``column_name``, ``data_type``, ``required``, ``rows`` of the
+    table and ``nulls`` in the column."""
+    def described(name: str) -> DataFrame:
+        columns = wh.declared_columns(name)
+        counts = wh.table(name).agg(F.count("*").alias("rows"), *[F.count_if(F.col(f.name).isNull()).alias(f.name) for f in columns])
+        each = [F.struct(F.lit(n).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                         F.lit(f.metadata["required"]).alias("required"), "rows", F.col(f.name).alias("nulls"))
+                for n, f in enumerate(columns, 1)]
+        return counts.select(F.explode(F.array(*each)).alias("c")).select(F.lit(name).alias("table_name"), "c.*")
+
+    return reduce(lambda a, b: a.unionByName(b), [described(name) for name in WAREHOUSE])
+
+
 def scheduled_run(source_tables: Logs, log: ChangeLog, wh: Warehouse, hi, deltas_root: str) -> DataFrame:
     """Ingest, transform and load one run ending at ``hi``; stages whose inputs
     did not change do nothing. Returns the load summary with ``hi``.

@@ -6,6 +6,7 @@ Layout under ``root``:
 * ``fact_sales_order/run=<id>/`` - the fact versions a run appended;
 * ``rejects/run=<id>/`` - rows a run refused, with their reasons;
 * ``order_versions/run=<id>/order_range=<n>/`` - the order versions a run met first or loaded;
+* ``<table>_base/run=<id>/`` - a table as folded into one partition after a run;
 * ``<table>_removed/run=<id>/`` - keys whose rows from earlier runs a run took out;
 * ``dim_date/`` - the calendar, written once;
 * ``_commits/`` - one small file per published run (one row per table).
@@ -18,7 +19,12 @@ retried run overwrites exactly those partitions (dynamic partition overwrite).
 
 Dimensions are stored as per-run deltas and resolved on read (the newest run
 wins for each key), so a run writes only the rows it changed instead of
-rewriting whole dimensions; ``compact`` folds the deltas into a base snapshot.
+rewriting whole dimensions; ``fold`` turns a table's partitions into one.
+
+Every table exists, typed and empty, before the first run: ``run=0`` holds no
+rows, but the declared columns and which of them are required. ``recreate``
+starts a new generation of all tables in a folder of its own; the files of the
+one before stay where no reader looks, for whoever cleans up the storage.
 Run ids are the run end ``hi`` in microseconds, so runs sort by time; a change
 that ends no later than the last run takes the id after it.
 """
@@ -26,6 +32,7 @@ that ends no later than the last run takes the id after it.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,7 +41,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.time import ts_lit
 from starloom.schemas import CHANGING_DIMENSIONS, DECLARED_DIMENSIONS, WAREHOUSE
-from starloom.sources.files import exists
+from starloom.sources.files import exists, matching
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType(), False),
@@ -74,6 +81,9 @@ REMOVED_SCHEMA = T.StructType([T.StructField("removed_key", T.StringType(), Fals
 # Run ids that may be broadcast: 8 MB of them.
 BROADCAST_RUNS = 1_000_000
 
+# The partition that holds a table's declaration.
+DECLARED = 0
+
 DIMENSIONS = CHANGING_DIMENSIONS + DECLARED_DIMENSIONS
 TABLES = DIMENSIONS + ["fact_sales_order"]
 
@@ -132,11 +142,17 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.home = root.rstrip("/")
+        made = [int(name.partition("=")[2]) for name in matching(spark, f"{self.home}/generation=*")
+                if exists(spark, f"{self.home}/{name}/_commits")]
+        self._use(f"{self.home}/generation={max(made)}" if made else self.home)
+
+    def _use(self, root: str) -> None:
+        self.root = root
         self._last: Commit | None = None
         self._last_known = False
         self._created = False
-        self._compacted: dict[str, int | None] = {}
+        self._bases: dict[str, int] | None = None
 
     # Paths and commit log -------------------------------------------------
 
@@ -151,20 +167,36 @@ class Warehouse:
         return self._created
 
     def create(self, calendar: DataFrame) -> "Warehouse":
-        """Load the calendar and create the (empty) commit log, once. An
-        existing warehouse is left as it is.
-
-        The other tables are typed by their declared schemas and come into
-        being with the first run that writes them; before that, reading one
-        gives an empty table of its schema.
-        """
+        """Create the nine tables, the calendar with its days and the others
+        empty, and then the commit log. An existing warehouse is left as it is."""
         if self.exists():
             return self
-        calendar.write.mode("ignore").parquet(self.path("dim_date"))
+
+        def declare(name: str) -> None:
+            table = WAREHOUSE[name]
+            schema = T.StructType([T.StructField(f.name, f.dataType, True, {"required": f.name in table.required}) for f in table.schema])
+            rows = calendar if name == "dim_date" else self.spark.createDataFrame([], schema)
+            to = self.path(name) if name == "dim_date" else f"{self.path(name)}/run={DECLARED}"
+            (rows.select(*[F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema])
+             .coalesce(1).write.mode("ignore").parquet(to))
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(declare, WAREHOUSE))
         self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(self.path("_commits"))
         self._created = True
         return self
 
+    def recreate(self, calendar: DataFrame) -> "Warehouse":
+        """Drop all tables and create them anew; no row written before is seen again."""
+        made = [int(name.partition("=")[2]) for name in matching(self.spark, f"{self.home}/generation=*")]
+        self._use(f"{self.home}/generation={max(made, default=0) + 1}")
+        return self.create(calendar)
+
+    def declared_columns(self, name: str) -> list[T.StructField]:
+        """A table's columns as stored, with ``required`` in their metadata."""
+        at = self.path(name) if name == "dim_date" else f"{self.path(name)}/run={DECLARED}"
+        return self.spark.read.parquet(at).schema.fields
+
     def commits(self) -> DataFrame:
         """Every published run's commit rows."""
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits"))
@@ -195,7 +227,7 @@ class Warehouse:
         ]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path("_commits"))
-        self._last, self._last_known = None, False
+        self._last, self._last_known, self._bases = None, False, None
 
     # Reading published tables ----------------------------------------------
 
@@ -211,13 +243,16 @@ class Warehouse:
         return runs
 
     def _runs(self, name: str, schema: T.StructType, through_run: int | None = None) -> DataFrame:
-        """The rows of ``name`` from the same runs as in ``_written``, without those that a later one took out."""
-        rows, table = self._written(name, schema, through_run), name.removesuffix("_base")
-        if not exists(self.spark, self.path(f"{table}_removed")):
+        """The rows of ``name`` from its base, if it was folded, and from later runs, without those that a later run took out."""
+        rows, folded = self._written(name, schema, through_run), self._folded().get(name)
+        if folded is not None:
+            base = self._written(f"{name}_base", schema, through_run).where(F.col("run") == folded)
+            rows = base.unionByName(rows.where(F.col("run") > folded))
+        if not exists(self.spark, self.path(f"{name}_removed")):
             return rows
-        removed = self._written(f"{table}_removed", REMOVED_SCHEMA, through_run).groupBy("removed_key").agg(
+        removed = self._written(f"{name}_removed", REMOVED_SCHEMA, through_run).groupBy("removed_key").agg(
             F.max("run").alias("removed_by"))
-        return (rows.join(removed, removal_key(table) == F.col("removed_key"), "left")
+        return (rows.join(removed, removal_key(name) == F.col("removed_key"), "left")
                 .where("removed_by is null or run >= removed_by").drop("removed_key", "removed_by"))
 
     def _written(self, name: str, schema: T.StructType, through_run: int | None = None) -> DataFrame:
@@ -235,29 +270,21 @@ class Warehouse:
 
     def dimension(self, name: str, through_run: int | None = None) -> DataFrame:
         """The current rows of a dimension: for each key, its row from the
-        newest published run (after the last compaction's base, if any).
+        newest published run.
         ``through_run`` also includes a run being loaded but not yet published."""
         t = WAREHOUSE[name]
         rows = self._runs(name, t.schema, through_run)
-        base_run = self._compacted.get(name) if name in self._compacted else self._base_run(name)
-        if base_run is not None:
-            base = self._runs(f"{name}_base", t.schema, through_run).where(F.col("run") == base_run)
-            rows = base.unionByName(rows.where(F.col("run") > F.lit(base_run)))
         w = Window.partitionBy(t.key).orderBy(F.col("run").desc())
         return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*t.columns)
 
-    def _base_run(self, name: str) -> int | None:
-        """The run of the newest compacted base of a dimension, if any; the
-        commit log records compactions as rows named ``<dimension>_base``.
-        One small query reads the bases of all dimensions."""
-        if self.last_commit() is None:
-            return None
-        rows = (self.commits().where(F.col("table_name").endswith("_base"))
-                .groupBy("table_name").agg(F.max("run_id").alias("r")).collect())
-        found = {r["table_name"][: -len("_base")]: r["r"] for r in rows}
-        for dim in DIMENSIONS:
-            self._compacted[dim] = found.get(dim)
-        return self._compacted.get(name)
+    def _folded(self) -> dict[str, int]:
+        """The run after which each folded table was folded last; the commit
+        log records that in rows named ``<table>_base``."""
+        if self._bases is None:
+            self._bases = {} if self.last_commit() is None else {
+                r.table_name.removesuffix("_base"): r.run for r in self.commits().where(F.col("table_name").endswith("_base"))
+                .groupBy("table_name").agg(F.max("run_id").alias("run")).collect()}
+        return self._bases
 
     def fact(self) -> DataFrame:
         """Every published fact version."""
@@ -305,16 +332,39 @@ class Warehouse:
         """Take ``rows`` that earlier runs wrote out of a table, with the run ending at ``hi``."""
         self.write_run(f"{name}_removed", rows.select(removal_key(name).alias("removed_key")), hi)
 
-    def compact(self, name: str) -> None:
-        """Fold a dimension's published deltas into a base snapshot at the last
-        published run; later reads start from it."""
+    def fold(self, name: str) -> tuple[int, int]:
+        """Fold the partitions of a table into one base, which later reads start from.
+
+        The base is written beside the partitions and read back. It counts only
+        if both hold the same rows, which a checksum over all columns tells
+        whatever their order. Returns the table's rows, and how many keys
+        differ: 0, unless the base isn't used. A fold that stops part-way
+        changes nothing, and neither does a second one.
+        """
         last = self.last_commit()
         if last is None:
-            return
-        rows = self.dimension(name).count()
-        self.write_run(f"{name}_base", self.dimension(name), last.run_id)
-        self.publish(last.lo, last.hi, [(f"{name}_base", rows, rows, 0)], last.next_record_id, last.run_id)
-        self._compacted.pop(name, None)
+            return 0, 0
+        before = self.table(name)
+        if self._folded().get(name) == last.run_id:
+            return before.count(), 0
+        schema = VERSION_SCHEMA if name == "order_versions" else WAREHOUSE[name].schema
+        rows = before.withColumn("order_range", order_range()) if name == "order_versions" else before
+        self.write_run(f"{name}_base", rows.select(*schema.names), last.run_id, ["order_range"] if name == "order_versions" else None)
+        full = T.StructType([*schema.fields, T.StructField("run", T.LongType())])
+        after = self.spark.read.schema(full).parquet(self.path(f"{name}_base")).where(F.col("run") == last.run_id).select(*before.columns)
+        held, now = checksum(before), checksum(after)
+        if held != now:
+            different = before.exceptAll(after).unionByName(after.exceptAll(before))
+            return held[0], different.select(removal_key(name)).distinct().count()
+        self.publish(last.lo, last.hi, [(f"{name}_base", held[0], 0, 0)], last.next_record_id, last.run_id)
+        return held[0], 0
+
+
+def checksum(rows: DataFrame) -> tuple:
+    """The number of rows, and sums over two hashes of each row that don't depend on the rows' order."""
+    columns = [*rows.columns, *[F.col(c).isNull() for c in rows.columns]]
+    whole = lambda x: F.sum(x.cast("decimal(38,0)"))
+    return tuple(rows.agg(F.count("*"), whole(F.xxhash64(*columns)), whole(F.xxhash64(F.lit(1), *columns))).first())
 
 
 def _as_dt(v):

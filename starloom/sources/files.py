@@ -9,3 +9,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in whatever file system ``path`` names."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
     return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of files and folders that match a pattern such as ``/data/part=*``, without their paths."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = at.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(at)
+    return sorted(status.getPath().getName() for status in found or [])
