@@ -63,23 +63,30 @@ def with_dates(versions: DataFrame) -> DataFrame:
     return versions.withColumns({c: date_from_text(c) for c in AGREED_DATE_COLUMNS})
 
 
-def judged_versions(logs: Logs) -> DataFrame:
-    """Every version of every order, numbered, with the check that loaded it.
-
-    Columns: those of the fact (agreed dates as text), ``last_updated``,
-    ``first_checked_at``, ``first_row_seq``, ``version`` (its hash), ``loaded_at`` (null if no check
-    did), ``reasons`` (why the first check refused it), ``passes`` (whether it
-    is valid against everything there in the end) and ``failed_columns``, what
-    is wrong even then.
-    """
-    columns = SOURCES["sales_order"].columns
+def captured_versions(sales_order: DataFrame) -> DataFrame:
+    """Every version of the orders in the fact's columns (agreed dates as text), with ``last_updated``,
+    its first capture, all checks that captured it (``captures``) and its hash (``version``)."""
     capture = F.struct(CHECKED_AT, ROW_SEQ)
-    versions = logs["sales_order"].groupBy(*columns).agg(
+    return sales_order.groupBy(*SOURCES["sales_order"].columns).agg(
         F.min(capture).alias("first"), F.collect_set(CHECKED_AT).alias("captures")).select(
         *fact_columns(), "last_updated", F.col(f"first.{CHECKED_AT}").alias("first_checked_at"),
         F.col(f"first.{ROW_SEQ}").alias("first_row_seq"), "captures", version_hash().alias("version"))
-    numbered = assign_serial_ids(versions, "first_checked_at", "sales_order_id", "first_row_seq")
 
+
+def judged_versions(logs: Logs) -> DataFrame:
+    """Every version of every order, numbered and judged."""
+    return judged(assign_serial_ids(captured_versions(logs["sales_order"]), "first_checked_at", "sales_order_id", "first_row_seq"), logs)
+
+
+def judged(numbered: DataFrame, logs: Logs) -> DataFrame:
+    """``captured_versions`` that have record ids, with the check that loaded each.
+
+    ``logs`` hold at least the history of what the orders refer to. Instead of
+    ``captures`` there are ``loaded_at`` (null if no check did), ``reasons`` (why
+    the first check refused it), ``passes`` (whether it is valid against
+    everything there in the end) and ``failed_columns``, what is wrong even then.
+    """
+    given = [c for c in numbered.columns if c not in ("captures", *FACT_COLUMNS)]
     lacking: dict[str, Column] = {c: F.col(c).isNull() for c in DELTA_COLUMNS}
     reasons = [F.when(is_invalid_date_text(c), F.lit(f"type:{c}")) for c in AGREED_DATE_COLUMNS]
     reasons += [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in DELTA_COLUMNS]
@@ -105,7 +112,7 @@ def judged_versions(logs: Logs) -> DataFrame:
     since = F.greatest(*ready)
     loaded = F.when(F.size("failed") == 0, F.array_min(F.filter("captures", lambda c: c >= F.col("since"))))
     return numbered.withColumns({"failed": failed, "since": since}).select(
-        "sales_record_id", *DELTA_COLUMNS, "last_updated", "first_checked_at", "first_row_seq", "version", loaded.alias("loaded_at"),
+        *FACT_COLUMNS, *given, loaded.alias("loaded_at"),
         F.array_compact(F.array(*reasons)).alias("reasons"), (F.size("failed") == 0).alias("passes"),
         F.array_join("failed", ",").alias("failed_columns"))
 

@@ -201,6 +201,13 @@ def ingest_manifest(logs: Logs, lo, hi) -> DataFrame:
     )
 
 
+def changed_tables(logs: Logs, lo, hi) -> dict[str, bool]:
+    """Which source tables have captures in ``(lo, hi]``; at most a row of each is looked at."""
+    found = reduce(lambda a, b: a.unionByName(b), [
+        in_window(logs[name], lo, hi).select(F.lit(source(name).name).alias("name")).limit(1) for name in SOURCE_ORDER]).collect()
+    return {source(name).name: any(r.name == source(name).name for r in found) for name in SOURCE_ORDER}
+
+
 # Transform --------------------------------------------------------------------------
 
 
@@ -306,7 +313,7 @@ class LoadResult:
     skipped: bool
 
 
-def _reject_rows(table: str, df: DataFrame, key: str) -> DataFrame:
+def reject_rows(table: str, df: DataFrame, key: str) -> DataFrame:
     cols = [c for c in df.columns if c != "reasons"]
     return df.select(F.lit(table).alias("table_name"), F.col(key).cast("long").alias("key_value"),
                      "reasons", F.to_json(F.struct(*cols), REJECT_JSON).alias("row"))
@@ -363,7 +370,7 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
         held.append(judged)
         accepted, obs = _count_and(judged.where(F.size("reasons") == 0).select(*WAREHOUSE[name].columns), name)
         wh.write_run(name, accepted, hi)
-        rejects.append(_reject_rows(name, judged.where(F.size("reasons") > 0), WAREHOUSE[name].key))
+        rejects.append(reject_rows(name, judged.where(F.size("reasons") > 0), WAREHOUSE[name].key))
         return int(obs.get["n"])
 
     loaded = in_parallel({n: (lambda n=n: load_dimension(n)) for n in DIMENSIONS if deltas.get(n) is not None})
@@ -386,7 +393,7 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
             passed = judged.where(valid & ~F.col("is_new")).select(F.col("sales_record_id").cast("string").alias("_passed"))
             wh.remove("rejects", wh.rejects().where("table_name = 'fact_sales_order'").join(
                 passed, F.get_json_object("row", "$.sales_record_id") == F.col("_passed"), "left_semi"), hi)
-        rejects.append(_reject_rows("fact_sales_order", judged.where(~valid & F.col("is_new")).withColumn(
+        rejects.append(reject_rows("fact_sales_order", judged.where(~valid & F.col("is_new")).withColumn(
             "rejected_at", ts_lit(hi)).select(*REFUSED_COLUMNS, "reasons"), "sales_order_id"))
         stats["fact_sales_order"] = [accepted, refused]
         next_id += new  # every new version took an id, accepted or not
@@ -432,11 +439,11 @@ def load_each_check(logs: Logs, wh: Warehouse) -> None:
         *WAREHOUSE["fact_sales_order"].columns)
     tables["order_versions"] = versions.select("sales_order_id", "version", "sales_record_id", "loaded",
                                                F.coalesce("reloaded", F.lit(False)).alias("reloaded"))
-    refused = [_reject_rows("fact_sales_order", versions.where("not loaded").withColumn(
+    refused = [reject_rows("fact_sales_order", versions.where("not loaded").withColumn(
         "rejected_at", F.col("first_checked_at")).select(*REFUSED_COLUMNS, "reasons"), "sales_order_id")]
     for name in CHANGING_DIMENSIONS:
         rows = by_check.refreshed_rows(logs, name).withColumn("reasons", by_check.missing_columns(name))
-        refused.append(_reject_rows(name, rows.where(F.size("reasons") > 0).select(
+        refused.append(reject_rows(name, rows.where(F.size("reasons") > 0).select(
             *WAREHOUSE[name].columns, F.col("valid_from").alias("rejected_at"), "reasons"), WAREHOUSE[name].key))
     tables["rejects"] = reduce(lambda a, b: a.unionByName(b), refused)
 
@@ -462,7 +469,7 @@ def load_each_check(logs: Logs, wh: Warehouse) -> None:
     calendar_rows = wh.dim_date().count()
     stats.append(("dim_date", calendar_rows, 0 if last else calendar_rows, 0))
     next_id = versions.agg(F.max("sales_record_id")).first()[0] or 0
-    wh.publish(last.hi if last else None, hi, stats, next_id, run)
+    wh.publish(last.hi if last else None, hi, stats, next_id, run, newest_check(logs, ["sales_order"]))
     versions.unpersist()
 
 
@@ -473,6 +480,12 @@ RELOAD_SCHEMA = T.StructType([
     T.StructField("version", T.LongType())])
 
 
+def refused_versions(wh: Warehouse) -> DataFrame:
+    """The order versions among the rejects: ``table_name`` and ``row`` as stored there, and the version's columns."""
+    held = wh.rejects().where("table_name = 'fact_sales_order'")
+    return held.select("table_name", "row", F.from_json("row", RELOAD_SCHEMA, REJECT_JSON).alias("v")).select("table_name", "row", "v.*")
+
+
 def reload_rejects(wh: Warehouse) -> DataFrame:
     """Validate the order versions among the rejects again, against the dimensions as published now.
 
@@ -482,9 +495,7 @@ def reload_rejects(wh: Warehouse) -> DataFrame:
     """
     last = wh.last_commit()
     run = last.run_id + 1
-    held = wh.rejects().where("table_name = 'fact_sales_order'")
-    rows = held.select("table_name", "row", F.from_json("row", RELOAD_SCHEMA, REJECT_JSON).alias("version")).select(
-        "table_name", "row", "version.*")
+    rows = refused_versions(wh)
     calendar = wh.dim_date().agg(F.min("date_id").alias("start"), F.max("date_id").alias("end")).first()
     judged = rejection_reasons(rows, {name: wh.dimension(name) for name in DIMENSIONS}, calendar.start, calendar.end)
     # Stored, so that what is returned doesn't change with the tables it came from.
@@ -501,7 +512,7 @@ def reload_rejects(wh: Warehouse) -> DataFrame:
         before = summary_of(wh).collect()
         wh.publish(last.hi, last.hi, [
             (r.table_name, r.rows_after + loaded, loaded, 0) if r.table_name == "fact_sales_order" else (r.table_name, r.rows_after, 0, 0)
-            for r in before], last.next_record_id, run)
+            for r in before], last.next_record_id, run, last.orders_until)
     failed = F.array_sort(F.array_distinct(F.transform("reasons", lambda r: F.substring_index(r, ":", -1))))
     return judged.select("sales_record_id", "sales_order_id", "last_updated", "rejected_at",
                          (F.size("reasons") == 0).alias("loaded"), F.array_join(failed, ",").alias("failed_columns"))
@@ -556,6 +567,7 @@ def run_window(logs: Logs, wh: Warehouse, hi, deltas_root: str | None = None,
         return LoadResult(summary_of(wh), skipped=True)
     last = wh.last_commit()
     lo = last.hi if last else None
+    changed = changed or changed_tables(logs, lo, hi)
     store = DeltaStore(logs.spark, deltas_root) if deltas_root else None
     _, deltas = transform_batch(logs, lo, hi, store, changed, report=False)
     result = load_batch(wh, deltas, lo, hi)

@@ -52,6 +52,8 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("loaded", T.LongType(), False),
     T.StructField("rejected", T.LongType(), False),
     T.StructField("next_record_id", T.LongType(), False),
+    # The newest check of an order; versions of a later one are numbered after all others.
+    T.StructField("orders_until", T.TimestampNTZType(), True),
 ])
 
 REJECT_SCHEMA = T.StructType([
@@ -108,6 +110,7 @@ def removal_key(name: str) -> Column:
 
 
 def order_range(column: str = "sales_order_id") -> Column:
+    """The range of neighbouring ids that an id belongs to."""
     return F.floor(F.col(column) / ORDER_RANGE)
 
 
@@ -134,6 +137,7 @@ class Commit:
     lo: dt.datetime | None
     hi: dt.datetime
     next_record_id: int
+    orders_until: dt.datetime | None
     runs: int
 
 
@@ -207,11 +211,11 @@ class Warehouse:
             return self._last
         if not self.exists():
             return None
-        newest = F.max(F.struct("run_id", "next_record_id", "lo", "hi")).alias("newest")
+        newest = F.max(F.struct("run_id", "next_record_id", "lo", "hi", "orders_until")).alias("newest")
         r = self.commits().agg(newest, F.count_distinct("run_id").alias("runs")).first()
         self._last_known = True
         self._last = None if r.newest is None else Commit(
-            r.newest.run_id, r.newest.lo, r.newest.hi, r.newest.next_record_id, r.runs)
+            r.newest.run_id, r.newest.lo, r.newest.hi, r.newest.next_record_id, r.newest.orders_until, r.runs)
         return self._last
 
     def is_committed(self, hi) -> bool:
@@ -219,10 +223,12 @@ class Warehouse:
         return last is not None and run_id(hi) <= last.run_id
 
     def publish(self, lo, hi, stats: list[tuple[str, int, int, int]], next_record_id: int,
-                run: int | None = None) -> None:
-        """Append the run's commit record: one file, written last. ``run`` is its id if not that of ``hi``."""
+                run: int | None = None, orders_until=None) -> None:
+        """Append the run's commit record: one file, written last. ``run`` is its id if not that of ``hi``,
+        ``orders_until`` the newest check of an order if not ``hi``."""
         rows = [
-            (run_id(hi) if run is None else run, _as_dt(lo), _as_dt(hi), name, int(after), int(loaded), int(rejected), int(next_record_id))
+            (run_id(hi) if run is None else run, _as_dt(lo), _as_dt(hi), name, int(after), int(loaded), int(rejected), int(next_record_id),
+             _as_dt(orders_until or hi))
             for name, after, loaded, rejected in stats
         ]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
@@ -356,7 +362,8 @@ class Warehouse:
         if held != now:
             different = before.exceptAll(after).unionByName(after.exceptAll(before))
             return held[0], different.select(removal_key(name)).distinct().count()
-        self.publish(last.lo, last.hi, [(f"{name}_base", held[0], 0, 0)], last.next_record_id, last.run_id)
+        self.publish(last.lo, last.hi, [(f"{name}_base", held[0], 0, 0)], last.next_record_id, last.run_id,
+                     last.orders_until)
         return held[0], 0
 
 
