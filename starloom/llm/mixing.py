@@ -71,17 +71,20 @@ def mix_sized(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), most: floa
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0, block: int = 2048,
                     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7) -> DataFrame:
-    """``docs`` with a row for each time that the mix takes a document; all columns are kept.
+    """``docs`` with a row for each time that the mix takes a document, in the order of the mix; all columns are kept.
 
+    Rows are partitioned by ranges of slots and sorted within them, so any
+    stretch of the written files holds the sources nearly in proportion.
     The text that meets its source's target is cut there, and ``n_chars``, if
     there is such a column, counts the rest.
     """
-    taken = mix(docs, weights, most, block, id_col, text_col, source_col, seed).groupBy("id", "epoch").agg(F.sum("words").alias("words"))
+    taken = mix(docs, weights, most, block, id_col, text_col, source_col, seed).groupBy("id", "epoch").agg(
+        F.sum("words").alias("words"), F.min("slot").alias("slot"))
     sizes = F.regexp_count(F.col(text_col), F.lit(WORD))
     space = r"\x20\x09-\x0D"
     head = F.call_function("regexp_extract", F.col(text_col), F.concat(F.lit(f"^(?:[{space}]*+[^{space}]++){{"), F.col("_words"), F.lit("}+")), F.lit(0))
-    times = taken.select(F.col("id").alias("_id"), F.col("words").cast("string").alias("_words"))
-    rows = docs.join(times, F.col(id_col) == F.col("_id"))
+    times = taken.select(F.col("id").alias("_id"), F.col("words").cast("string").alias("_words"), F.col("slot").alias("_slot"))
+    rows = docs.join(times, F.col(id_col) == F.col("_id")).repartitionByRange("_slot", id_col).sortWithinPartitions("_slot", id_col)
     cut = rows.withColumn(text_col, F.when(sizes > F.col("_words").cast("long"), head).otherwise(F.col(text_col)))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))

@@ -34,14 +34,14 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, with its source's size and target."""
+    """How many words of each document the mix takes, from which slot on, with its source's size and target."""
     docs = table(spark, folder, "documents")
     sized = mixing.sized_documents(docs, "doc_id", "text", "source", seed=7)
     parts = mixing.part_targets(sized, (5, 2, 1), 3.0)
-    taken = mixing.mix_sized(sized).groupBy("id").agg(F.sum("words").alias("taken"))
+    taken = mixing.mix_sized(sized).groupBy("id").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     return (sized.join(taken, "id", "left").join(parts.drop("source"), "part")
             .select(F.col("id").alias("doc_id"), "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+                    F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot"))
 
 
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -111,6 +111,18 @@ def test_schedule_keeps_proportions_in_every_stretch(spark):
     assert all(abs(names[i: i + 50].count("a") - 25) <= 3 for i in range(0, len(names) - 50, 10))
 
 
+def test_every_stretch_of_the_written_mix_has_the_targets(spark, scratch):
+    made = [(i, " ".join(["word"] * 10), "abc"[i % 3], 0) for i in range(3000)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string, n_chars int")
+    mixing.mixed_documents(docs, weights=(5, 2, 1), block=50).write.parquet(f"{scratch}/mix")
+    parts = sorted(os.path.join(scratch, "mix", name) for name in os.listdir(f"{scratch}/mix") if name.endswith(".parquet"))
+    order = [r.source for part in parts for r in spark.read.parquet(part).coalesce(1).collect()]
+    assert abs(len(order) - 3000) <= 3
+    for start in range(0, len(order) - 400, 400):
+        counts = collections.Counter(order[start: start + 400])
+        assert all(abs(counts[s] / 400 - share) < 0.06 for s, share in (("a", 5 / 8), ("b", 2 / 8), ("c", 1 / 8)))
+
+
 def test_mix_of_odd_rows(odd_docs, empty):
     assert mixing.mix(empty).count() == 0
     mixed = mixing.mixed_documents(odd_docs)
@@ -236,6 +248,17 @@ def test_tokens_equal_the_library_and_decode(spark, ranks, docs, texts):
         assert found[i].tokens == library.encode_ordinary(text) and bytes(found[i].decoded) == text.encode(), repr(text[:80])
 
 
+def test_letters_and_digits_newer_than_the_virtual_machine(spark, ranks):
+    import tiktoken
+
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    newer = [chr(int(part.partition("-")[0], 16)) for part in (byte_bpe.NEWER_LETTERS + byte_bpe.NEWER_DIGITS).split()]
+    made = {i: f"a{c}1{c} {c}!{c}" for i, c in enumerate(newer)}
+    found = rows(byte_bpe.encode(spark.createDataFrame(list(made.items()), "doc_id long, text string"), ranks))
+    assert len(made) > 90 and all(found[i].tokens == library.encode_ordinary(text) for i, text in made.items())
+
+
 def test_tokens_of_odd_rows(odd_docs, empty, ranks):
     assert byte_bpe.encode(odd_docs, ranks).count() == len(ODD) and byte_bpe.encode(empty, ranks).count() == 0
 
