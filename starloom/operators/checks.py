@@ -17,6 +17,7 @@ from starloom.functions.dates import date_from_text, is_invalid_date_text
 from starloom.operators.calendar import DEFAULT_END, DEFAULT_START
 from starloom.operators.versions import distinct_captures, latest_row_versions
 from starloom.schemas import CHECKED_AT, FACT_REFERENCES, REFERENCES, ROW_SEQ, SOURCES, WAREHOUSE
+from starloom.session import work_dir
 
 AGREED_DATE_COLUMNS = ["agreed_delivery_date", "agreed_payment_date"]
 
@@ -130,38 +131,54 @@ def reference_flags(fact_rows: DataFrame, dims: dict[str, DataFrame],
     return out
 
 
-def foreign_key_violations(flagged: DataFrame) -> DataFrame:
-    """Unpivot failed reference flags into one row per version and column."""
-    def text(col: str) -> Column:
-        if col in AGREED_DATE_COLUMNS:
-            return F.date_format(date_from_text(col), "yyyy-MM-dd")
-        if col.endswith("_date"):
-            return F.date_format(F.col(col), "yyyy-MM-dd")
-        return F.col(col).cast("string")
+def missing_references(facts: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The ids that ``facts`` refer to and ``dims`` lack: ``column_name``, ``missing_id``.
 
-    items = F.array(*[
-        F.struct(F.lit(col).alias("column_name"), text(col).alias("missing_value"),
-                 (~F.col(f"_ref_{col}")).alias("bad"))
-        for col, _, _ in FACT_REFERENCES
-    ])
-    return (
-        flagged.select("sales_order_id", "last_updated", F.explode(items).alias("r"))
-        .where("r.bad")
-        .select("sales_order_id", "last_updated", "r.column_name", "r.missing_value")
-    )
+    Facts are reduced to their distinct ids, before any shuffle, and only those
+    meet the dimensions. The few that are missing are written to the shared
+    folder: so Spark knows their size when it plans a join with them.
+    """
+    links = [(col, dim, key) for col, dim, key in FACT_REFERENCES if dim != "dim_date"]
+    used = facts.select(F.explode(_references(links)).alias("r")).select("r.*").where("missing_id is not null").distinct()
+    held = _union_all([dims[dim].select(F.lit(col).alias("column_name"), F.col(key).cast("long").alias("missing_id"))
+                       for col, dim, key in links])
+    missing = used.join(held, ["column_name", "missing_id"], "left_anti")
+    path = work_dir(facts.sparkSession, "missing-references")
+    missing.write.parquet(path)
+    return facts.sparkSession.read.schema(missing.schema).parquet(path)
+
+
+def _references(links: list[tuple[str, str, str]]) -> Column:
+    return F.array(*[F.struct(F.lit(col).alias("column_name"), F.col(col).cast("long").alias("missing_id")) for col, _, _ in links])
 
 
-def check_foreign_keys(sales_versions: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def check_foreign_keys(sales_order: DataFrame, dims: dict[str, DataFrame],
+                       calendar_start: dt.date = DEFAULT_START, calendar_end: dt.date = DEFAULT_END) -> DataFrame:
     """Fact versions whose non-null reference is missing from the warehouse.
 
-    ``sales_versions`` are distinct source versions of ``sales_order``;
-    ``dims`` hold the built dimensions, of which only valid rows count.
+    ``sales_order`` holds captures of orders; ``dims`` the built dimensions, of
+    which only valid rows count. The calendar has every day of its range, so
+    dates need no join. Versions are told apart only once they are known to
+    miss something: facts as a whole aren't shuffled.
     """
     from starloom.operators.facts import fact_columns
 
-    valid = {name: valid_rows(name, df) for name, df in dims.items()}
-    rows = sales_versions.select(*fact_columns(), "last_updated")
-    return foreign_key_violations(reference_flags(rows, valid))
+    versions = SOURCES["sales_order"].columns
+    facts = sales_order.select(*fact_columns(), "last_updated", F.struct(*versions).alias("version"))
+    links = [link for link in FACT_REFERENCES if link[1] != "dim_date"]
+    missing = missing_references(facts, {name: valid_rows(name, df) for name, df in dims.items()})
+    by_id = (facts.select("version", "last_updated", "sales_order_id", F.explode(_references(links)).alias("r"))
+             .select("version", "last_updated", "sales_order_id", "r.*").join(missing, ["column_name", "missing_id"])
+             .withColumn("missing_value", F.col("missing_id").cast("string")))
+
+    days = [col for col, dim, _ in FACT_REFERENCES if dim == "dim_date"]
+    day = lambda col: date_from_text(col) if col in AGREED_DATE_COLUMNS else F.col(col)
+    outside = F.filter(F.array(*[F.struct(F.lit(col).alias("column_name"), day(col).alias("day")) for col in days]),
+                       lambda d: ~d.day.between(F.lit(calendar_start), F.lit(calendar_end)))
+    by_day = facts.select("version", "last_updated", "sales_order_id", F.explode(outside).alias("d")).select(
+        "version", "last_updated", "sales_order_id", "d.column_name", F.date_format("d.day", "yyyy-MM-dd").alias("missing_value"))
+    columns = ["sales_order_id", "last_updated", "column_name", "missing_value"]
+    return by_id.select("version", *columns).unionByName(by_day).distinct().select(*columns)
 
 
 def missing_parents(logs: dict[str, DataFrame]) -> DataFrame:

@@ -187,9 +187,7 @@ def check_keys_and_nulls(spark: SparkSession, source_dir: str, hi=None) -> DataF
 
 def check_foreign_keys(spark: SparkSession, source_dir: str, hi=None) -> DataFrame:
     logs = Logs(spark, source_dir)
-    dims = star_dimensions(logs, hi)
-    sales = V.up_to(logs["sales_order"], hi).select(*source("sales_order").columns).distinct()
-    return C.check_foreign_keys(sales, dims)
+    return C.check_foreign_keys(V.up_to(logs["sales_order"], hi), star_dimensions(logs, hi))
 
 
 def transform_manifest(spark: SparkSession, source_dir: str, lo=DEFAULT_RUN[0], hi=DEFAULT_RUN[1]) -> DataFrame:
