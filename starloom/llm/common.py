@@ -11,6 +11,9 @@ from starloom.session import work_dir
 # most one row in LARGEST.
 LARGEST = 1000
 
+# A column that tells rows apart, whatever their ids.
+ROW = "_row"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -31,6 +34,17 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` with a value of its own for each row in ``ROW``.
+
+    That is the id, as long as all rows have one and no two the same. Otherwise
+    the rows are numbered in a written copy, so that the numbers never change.
+    """
+    if docs.groupBy(id_col).count().where((F.col("count") > 1) | F.col(id_col).isNull()).isEmpty():
+        return docs.withColumn(ROW, F.col(id_col))
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def without(rows: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
     """``rows`` whose ``id_col`` isn't an ``id`` of ``gone``."""
     return rows.join(gone.select(F.col("id").alias("_gone")), F.col(id_col) == F.col("_gone"), "left_anti")

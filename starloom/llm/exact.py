@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import join_groups, sieve, sift, texts, without, written
+from starloom.llm.common import ROW, join_groups, sieve, sift, texts, with_row_keys, without, written
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix: int = 256) -> DataFrame:
@@ -37,7 +37,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text stays under a larger id; all columns are kept.
 
-    Of rows with equal ids and texts one stays.
+    Of rows with equal ids and texts one stays. Ids may repeat or be null (the
+    smallest of all): rows are told apart all the same, and no text is lost.
     """
-    gone = exact_duplicates(docs, id_col, text_col).where("id != keep_id").select("id")
-    return without(docs, gone, id_col).dropDuplicates([id_col, text_col])
+    keyed = with_row_keys(docs, id_col)
+    keyed = keyed.withColumn(ROW, F.struct(F.col(id_col).alias("id"), F.col(ROW).alias("row")))
+    gone = exact_duplicates(keyed, ROW, text_col).where("id != keep_id").select("id")
+    return without(keyed, gone, ROW).drop(ROW)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.common import written
+from starloom.llm.common import ROW, with_row_keys, written
 
 GOLDEN = 0.6180339887498949
 CELLS = 4096
@@ -76,15 +76,16 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most:
     Rows are partitioned by ranges of slots and sorted within them, so any
     stretch of the written files holds the sources nearly in proportion.
     The text that meets its source's target is cut there, and ``n_chars``, if
-    there is such a column, counts the rest.
+    there is such a column, counts the rest. Ids may repeat or be null.
     """
-    taken = mix(docs, weights, most, block, id_col, text_col, source_col, seed).groupBy("id", "epoch").agg(
+    keyed = with_row_keys(docs, id_col)
+    taken = mix(keyed, weights, most, block, ROW, text_col, source_col, seed).groupBy("id", "epoch").agg(
         F.sum("words").alias("words"), F.min("slot").alias("slot"))
     sizes = F.regexp_count(F.col(text_col), F.lit(WORD))
     space = r"\x20\x09-\x0D"
     head = F.call_function("regexp_extract", F.col(text_col), F.concat(F.lit(f"^(?:[{space}]*+[^{space}]++){{"), F.col("_words"), F.lit("}+")), F.lit(0))
     times = taken.select(F.col("id").alias("_id"), F.col("words").cast("string").alias("_words"), F.col("slot").alias("_slot"))
-    rows = docs.join(times, F.col(id_col) == F.col("_id")).repartitionByRange("_slot", id_col).sortWithinPartitions("_slot", id_col)
+    rows = keyed.join(times, F.col(ROW) == F.col("_id")).repartitionByRange("_slot", ROW).sortWithinPartitions("_slot", ROW)
     cut = rows.withColumn(text_col, F.when(sizes > F.col("_words").cast("long"), head).otherwise(F.col(text_col)))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import join_groups, without, written
+from starloom.llm.common import ROW, join_groups, with_row_keys, without, written
 from starloom.llm.shingles import NgramHasher
 
 # Shares of a text's bytes that the classifier uses.
@@ -139,5 +139,10 @@ def quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col
 
 
 def without_bad(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **columns) -> DataFrame:
-    """``docs`` without those that ``quality`` finds bad; all columns are kept."""
-    return without(docs, quality(docs, labels, id_col=id_col, **columns).where("not good"), id_col)
+    """``docs`` without those that ``quality`` finds bad; all columns are kept.
+
+    If ids repeat, a label counts for each row with its id, and each is judged by its own text.
+    """
+    keyed = with_row_keys(docs, id_col)
+    known = labels.join(keyed.select(id_col, ROW), id_col)
+    return without(keyed, quality(keyed, known, id_col=ROW, **columns).where("not good"), ROW).drop(ROW)

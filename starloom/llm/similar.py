@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import join_groups, sieve, sift, texts, without, written
+from starloom.llm.common import ROW, join_groups, sieve, sift, texts, with_row_keys, without, written
 from starloom.llm.graph import components
 from starloom.llm.shingles import NgramHasher
 
@@ -214,6 +214,10 @@ def _sorted_by_tile(rows: DataFrame) -> DataFrame:
 
 
 def one_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without near duplicates: of each class, the document with the smallest id stays, once."""
-    gone = similar_documents(docs, id_col, text_col).where("id != class_id").select("id")
-    return without(docs, gone, id_col).dropDuplicates([id_col])
+    """``docs`` without near duplicates: of each class, the document with the smallest id stays, once.
+
+    If ids repeat or are null, the first row of each class stays instead.
+    """
+    keyed = with_row_keys(docs, id_col)
+    gone = similar_documents(keyed, ROW, text_col).where("id != class_id").select("id")
+    return without(keyed, gone, ROW).drop(ROW)
