@@ -39,7 +39,7 @@ from starloom.operators.facts import DELTA_COLUMNS, assign_serial_ids, fact_colu
 from starloom.operators.versions import first_captures, in_window, up_to
 from starloom.plans import by_check
 from starloom.plans.star import rejection_reasons
-from starloom.plans.warehouse import DIMENSIONS, TABLES, Warehouse, few, run_id
+from starloom.plans.warehouse import DIMENSIONS, NAMED_RUNS, TABLES, Warehouse, of_runs, run_id
 from starloom.schemas import CHANGING_DIMENSIONS, CHECKED_AT, ROW_SEQ, SOURCE_ORDER, SOURCES, STAR_SOURCES, WAREHOUSE, source
 from starloom.sources.extract import DEFAULT_WATERMARK, extract_window
 from starloom.sources.files import exists
@@ -126,14 +126,14 @@ class ChangeLog(Logs):
 
     def __getitem__(self, table: str) -> DataFrame:
         t = source(table)
-        schema = T.StructType(list(t.log_schema.fields) + [T.StructField("run", T.LongType(), True)])
-        mark = self.watermark()
-        if mark is None or not exists(self.spark, f"{self.root}/{t.log_name}"):
+        if not exists(self.spark, f"{self.root}/_manifests") or not exists(self.spark, f"{self.root}/{t.log_name}"):
             return self.spark.createDataFrame([], t.log_schema)
-        df = self.spark.read.schema(schema).parquet(f"{self.root}/{t.log_name}")
-        committed = self.manifests().select(
-            F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', hi)").alias("run")).distinct()
-        return df.join(few(committed, committed.count()), "run", "left_semi").drop("run")
+        schema = T.StructType([*t.log_schema.fields, T.StructField("run", T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{t.log_name}")
+        committed = self.manifests().select(F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', hi)").alias("run"))
+        # A run's id is its check, so that a window of checks is a range of partitions.
+        checked_at = F.expr("timestampadd(MICROSECOND, run, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+        return of_runs(rows, committed.distinct()).withColumn(CHECKED_AT, checked_at).select(*t.log_schema.names)
 
     def write_run(self, table: str, rows: DataFrame, hi) -> None:
         (
@@ -359,31 +359,27 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
     calendar_rows = (calendar_end - calendar_start).days + 1
     this_run = run_id(hi)
     facts_before = fact_rows(wh)
-    stats: dict[str, list[int]] = {}
     rejects: list[DataFrame] = []
-    # Judged rows feed both the table write and the rejects write; they are
-    # kept for the duration of the load (recomputed from lineage if lost).
-    held: list[DataFrame] = []
-
-    def load_dimension(name: str) -> int:
-        judged = dimension_rejections(name, deltas[name]).persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(judged)
-        accepted, obs = _count_and(judged.where(F.size("reasons") == 0).select(*WAREHOUSE[name].columns), name)
-        wh.write_run(name, accepted, hi)
-        rejects.append(reject_rows(name, judged.where(F.size("reasons") > 0), WAREHOUSE[name].key))
-        return int(obs.get["n"])
+    valid = F.size("reasons") == 0
+
+    def load_dimension(name: str) -> tuple[int, int]:
+        judged, obs = dimension_rejections(name, deltas[name]), Observation(name)
+        counted = judged.observe(obs, F.count_if(valid).alias("accepted"), F.count_if(~valid).alias("refused"))
+        wh.write_run(name, counted.where(valid).select(*WAREHOUSE[name].columns), hi)
+        if obs.get["refused"]:
+            rejects.append(reject_rows(name, judged.where(~valid), WAREHOUSE[name].key))
+        return obs.get["accepted"], obs.get["refused"]
 
-    loaded = in_parallel({n: (lambda n=n: load_dimension(n)) for n in DIMENSIONS if deltas.get(n) is not None})
-    for name in DIMENSIONS:
-        stats[name] = [loaded.get(name, 0), 0]
-    stats["fact_sales_order"] = [0, 0]
+    stats = dict.fromkeys([*DIMENSIONS, "fact_sales_order"], (0, 0))
+    stats |= in_parallel({n: (lambda n=n: load_dimension(n)) for n in DIMENSIONS if deltas.get(n) is not None})
 
     next_id = last.next_record_id if last else 0
+    judged = None
     if deltas.get("fact_sales_order") is not None:
+        # Judged versions feed several writes; they are kept for the duration of
+        # the load (recomputed from lineage if lost).
         judged = judged_orders(wh, deltas["fact_sales_order"], next_id, calendar_start, calendar_end, this_run).persist(
             StorageLevel.MEMORY_AND_DISK)
-        held.append(judged)
-        valid = F.size("reasons") == 0
         new, accepted, refused, freed = judged.agg(
             F.count_if("is_new"), F.count_if(valid), F.count_if(~valid), F.count_if(valid & ~F.col("is_new"))).first()
         wh.write_run("fact_sales_order", by_check.with_dates(judged.where(valid)).select(*WAREHOUSE["fact_sales_order"].columns), hi)
@@ -393,26 +389,21 @@ def load_batch(wh: Warehouse, deltas: dict[str, DataFrame], lo, hi,
             passed = judged.where(valid & ~F.col("is_new")).select(F.col("sales_record_id").cast("string").alias("_passed"))
             wh.remove("rejects", wh.rejects().where("table_name = 'fact_sales_order'").join(
                 passed, F.get_json_object("row", "$.sales_record_id") == F.col("_passed"), "left_semi"), hi)
-        rejects.append(reject_rows("fact_sales_order", judged.where(~valid & F.col("is_new")).withColumn(
-            "rejected_at", ts_lit(hi)).select(*REFUSED_COLUMNS, "reasons"), "sales_order_id"))
-        stats["fact_sales_order"] = [accepted, refused]
+        if refused:
+            rejects.append(reject_rows("fact_sales_order", judged.where(~valid & F.col("is_new")).withColumn(
+                "rejected_at", ts_lit(hi)).select(*REFUSED_COLUMNS, "reasons"), "sales_order_id"))
+        stats["fact_sales_order"] = (accepted, refused)
         next_id += new  # every new version took an id, accepted or not
 
     if rejects:
-        all_rejects = reduce(lambda a, b: a.unionByName(b), rejects)
-        obs = Observation("rejects")
-        per_table = [F.sum(F.when(F.col("table_name") == n, 1).otherwise(0)).alias(n) for n in DIMENSIONS]
-        wh.write_run("rejects", all_rejects.observe(obs, *per_table), hi)
-        counts = obs.get
-        for name in DIMENSIONS:
-            stats[name][1] = int(counts.get(name) or 0)
+        wh.write_run("rejects", reduce(lambda a, b: a.unionByName(b), rejects), hi)
 
     rows_after = _dimension_rows(wh, DIMENSIONS, this_run) | {"fact_sales_order": facts_before + stats["fact_sales_order"][0]}
-    published = [(n, rows_after[n], stats[n][0], stats[n][1]) for n in DIMENSIONS + ["fact_sales_order"]]
+    published = [(n, rows_after[n], *stats[n]) for n in stats]
     published.append(("dim_date", calendar_rows, calendar_rows if created_now else 0, 0))
     wh.publish(lo, hi, published, next_id)
-    for df in held:
-        df.unpersist()
+    if judged is not None:
+        judged.unpersist()
     return LoadResult(summary_of(wh), skipped=False)
 
 
@@ -519,9 +510,10 @@ def reload_rejects(wh: Warehouse) -> DataFrame:
 
 
 def _dimension_rows(wh: Warehouse, names: list[str], through_run: int) -> dict[str, int]:
-    """Rows of dimensions including ``through_run``, counted in one job."""
-    parts = [wh.dimension(name, through_run).agg(F.count("*").alias("n")).select(F.lit(name).alias("t"), "n") for name in names]
-    return {r["t"]: int(r["n"]) for r in reduce(lambda a, b: a.unionByName(b), parts).collect()}
+    """Rows of dimensions including ``through_run``, counted in one job from their keys alone."""
+    keys = [wh.keys(name, through_run).select(F.lit(name).alias("t"), F.col(WAREHOUSE[name].key).cast("long").alias("k")) for name in names]
+    counts = reduce(lambda a, b: a.unionByName(b), keys).groupBy("t").agg(F.count_distinct("k").alias("n")).collect()
+    return dict.fromkeys(names, 0) | {r.t: r.n for r in counts}
 
 
 def fact_rows(wh: Warehouse) -> int:
@@ -578,15 +570,12 @@ def run_window(logs: Logs, wh: Warehouse, hi, deltas_root: str | None = None,
 def maybe_compact(wh: Warehouse, every: int) -> bool:
     """Fold the partitions of every dimension, and of what is known of order
     versions, once ``every`` runs were published since the last fold, so that
-    reading one never resolves more than ``every`` runs. The fact is as large
+    reading one never resolves more than ``every`` runs (at most ``NAMED_RUNS``). The fact is as large
     as its history; ``fold_all`` folds it too, when a schedule says so."""
     if not every:
         return False
-    base = wh._folded().get(DIMENSIONS[0])
-    pending = (wh.commits().where(F.col("table_name").isin(TABLES))
-               .where(F.col("run_id") > F.lit(base if base is not None else -1))
-               .select("run_id").distinct().count())
-    if pending < every:
+    pending = wh.runs_since_fold(DIMENSIONS[0])
+    if pending is not None and len(pending) < min(every, NAMED_RUNS):
         return False
     for name in [*DIMENSIONS, "order_versions"]:
         wh.fold(name)

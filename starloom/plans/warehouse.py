@@ -80,6 +80,8 @@ NAMED_RANGES = 1000
 
 REMOVED_SCHEMA = T.StructType([T.StructField("removed_key", T.StringType(), False)])
 
+# Run ids that a filter on partitions names; more are joined.
+NAMED_RUNS = 1000
 # Run ids that may be broadcast: 8 MB of them.
 BROADCAST_RUNS = 1_000_000
 
@@ -125,10 +127,16 @@ def in_ranges(rows: DataFrame, keys: DataFrame, column: str, range_column: str)
     return rows.where(F.col(range_column).isin([r.touched for r in touched if r.touched is not None]))
 
 
-def few(runs: DataFrame, count: int) -> DataFrame:
-    """Run ids to join with, sent to every task while they are few, so that the
-    rows they select stay where they are and only their partitions are read."""
-    return F.broadcast(runs) if count <= BROADCAST_RUNS else runs
+def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """``rows`` whose ``run`` is one of ``runs``.
+
+    A few runs are named in the filter, so that only their partitions are read
+    and no join is planned. More are sent to every task while their number allows.
+    """
+    named = runs.select("run").distinct().limit(NAMED_RUNS + 1).collect()
+    if len(named) <= NAMED_RUNS:
+        return rows.where(F.col("run").isin([r.run for r in named]))
+    return rows.join(F.broadcast(runs) if runs.count() <= BROADCAST_RUNS else runs, "run", "left_semi")
 
 
 @dataclass
@@ -138,7 +146,14 @@ class Commit:
     hi: dt.datetime
     next_record_id: int
     orders_until: dt.datetime | None
-    runs: int
+    # The ids of the newest runs, this one first: all of them, or one more than NAMED_RUNS.
+    recent: list[int]
+
+    def since(self, run: int | None) -> list[int] | None:
+        """The published runs after ``run`` (None: all), or None if they are too many to name."""
+        if len(self.recent) > NAMED_RUNS and (run is None or run < self.recent[-1]):
+            return None
+        return [r for r in self.recent if run is None or r > run]
 
 
 class Warehouse:
@@ -206,16 +221,17 @@ class Warehouse:
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("_commits"))
 
     def last_commit(self) -> Commit | None:
-        """The newest published run (a one-row aggregate reaches the driver)."""
+        """The newest published run (its record and the ids of recent runs reach the driver)."""
         if self._last_known:
             return self._last
         if not self.exists():
             return None
-        newest = F.max(F.struct("run_id", "next_record_id", "lo", "hi", "orders_until")).alias("newest")
-        r = self.commits().agg(newest, F.count_distinct("run_id").alias("runs")).first()
+        newest = F.max(F.struct("next_record_id", "lo", "hi", "orders_until")).alias("newest")
+        runs = self.commits().groupBy("run_id").agg(newest).orderBy(F.desc("run_id")).limit(NAMED_RUNS + 1).collect()
         self._last_known = True
-        self._last = None if r.newest is None else Commit(
-            r.newest.run_id, r.newest.lo, r.newest.hi, r.newest.next_record_id, r.newest.orders_until, r.runs)
+        if runs:
+            r = runs[0].newest
+            self._last = Commit(runs[0].run_id, r.lo, r.hi, r.next_record_id, r.orders_until, [run.run_id for run in runs])
         return self._last
 
     def is_committed(self, hi) -> bool:
@@ -226,53 +242,47 @@ class Warehouse:
                 run: int | None = None, orders_until=None) -> None:
         """Append the run's commit record: one file, written last. ``run`` is its id if not that of ``hi``,
         ``orders_until`` the newest check of an order if not ``hi``."""
-        rows = [
-            (run_id(hi) if run is None else run, _as_dt(lo), _as_dt(hi), name, int(after), int(loaded), int(rejected), int(next_record_id),
-             _as_dt(orders_until or hi))
-            for name, after, loaded, rejected in stats
-        ]
+        last, bases = self.last_commit(), self._folded()
+        run = run_id(hi) if run is None else run
+        record = (_as_dt(lo), _as_dt(hi), int(next_record_id), _as_dt(orders_until or hi))
+        rows = [(run, *record[:2], name, int(after), int(loaded), int(rejected), *record[2:]) for name, after, loaded, rejected in stats]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.path("_commits"))
-        self._last, self._last_known, self._bases = None, False, None
+        earlier = [r for r in last.recent if r != run] if last else []
+        self._last, self._last_known = Commit(run, *record, [run, *earlier][:NAMED_RUNS + 1]), True
+        self._bases = bases | {name.removesuffix("_base"): run for name, *_ in stats if name.endswith("_base")}
 
     # Reading published tables ----------------------------------------------
 
-    def published_runs(self, loading: int | None = None) -> DataFrame:
-        """Ids of the published runs, plus ``loading`` (a run being loaded).
-
-        Joined to a table's partitions they leave out those of a stopped
-        attempt, whatever runs are published after it.
-        """
-        runs = self.commits().select(F.col("run_id").alias("run")).distinct()
-        if loading is not None:
-            runs = runs.unionByName(self.spark.createDataFrame([(loading,)], "run long")).distinct()
-        return runs
-
     def _runs(self, name: str, schema: T.StructType, through_run: int | None = None) -> DataFrame:
         """The rows of ``name`` from its base, if it was folded, and from later runs, without those that a later run took out."""
-        rows, folded = self._written(name, schema, through_run), self._folded().get(name)
+        folded = self._folded().get(name)
+        rows = self._written(name, schema, through_run, folded)
         if folded is not None:
-            base = self._written(f"{name}_base", schema, through_run).where(F.col("run") == folded)
-            rows = base.unionByName(rows.where(F.col("run") > folded))
+            rows = self._read(f"{name}_base", schema).where(F.col("run") == folded).unionByName(rows)
         if not exists(self.spark, self.path(f"{name}_removed")):
             return rows
-        removed = self._written(f"{name}_removed", REMOVED_SCHEMA, through_run).groupBy("removed_key").agg(
+        removed = self._written(f"{name}_removed", REMOVED_SCHEMA, through_run, folded).groupBy("removed_key").agg(
             F.max("run").alias("removed_by"))
         return (rows.join(removed, removal_key(name) == F.col("removed_key"), "left")
                 .where("removed_by is null or run >= removed_by").drop("removed_key", "removed_by"))
 
-    def _written(self, name: str, schema: T.StructType, through_run: int | None = None) -> DataFrame:
-        """Partitions of ``name`` from published runs (and, when given, from the
-        run ``through_run`` being loaded; later published runs are left out)."""
-        full = T.StructType(list(schema.fields) + [T.StructField("run", T.LongType(), True)])
-        last = self.last_commit()
-        if (last is None and through_run is None) or not exists(self.spark, self.path(name)):
-            return self.spark.createDataFrame([], full)
-        df = self.spark.read.schema(full).parquet(self.path(name))
-        runs = self.published_runs(through_run)
-        if through_run is not None:
-            df = df.where(F.col("run") <= F.lit(through_run))
-        return df.join(few(runs, last.runs if last else 0), "run", "left_semi")
+    def _read(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(T.StructType([*schema.fields, T.StructField("run", T.LongType())])).parquet(self.path(name))
+
+    def _written(self, name: str, schema: T.StructType, through_run: int | None = None, after: int | None = None) -> DataFrame:
+        """Partitions of ``name`` from published runs later than ``after``, and
+        from the run ``through_run`` if one is being loaded. Those of a stopped
+        attempt are left out, whatever runs are published after it."""
+        last, loading = self.last_commit(), [] if through_run is None else [through_run]
+        if not (last or loading) or not exists(self.spark, self.path(name)):
+            return self.spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("run", T.LongType())]))
+        rows, published = self._read(name, schema), last.since(after) if last else []
+        if published is not None:
+            return rows.where(F.col("run").isin([*published, *loading]))
+        runs = self.commits().select(F.col("run_id").alias("run"))
+        runs = runs.unionByName(self.spark.createDataFrame([(r,) for r in loading], "run long")).distinct()
+        return of_runs(rows if after is None else rows.where(F.col("run") > after), runs)
 
     def dimension(self, name: str, through_run: int | None = None) -> DataFrame:
         """The current rows of a dimension: for each key, its row from the
@@ -283,6 +293,15 @@ class Warehouse:
         w = Window.partitionBy(t.key).orderBy(F.col("run").desc())
         return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*t.columns)
 
+    def keys(self, name: str, through_run: int | None = None) -> DataFrame:
+        """The keys of a dimension; one that several runs wrote occurs as often."""
+        return self._runs(name, WAREHOUSE[name].schema, through_run).select(WAREHOUSE[name].key)
+
+    def runs_since_fold(self, name: str) -> list[int] | None:
+        """The runs published since a table was folded (or ever), or None if they are too many to name."""
+        last = self.last_commit()
+        return last.since(self._folded().get(name)) if last else []
+
     def _folded(self) -> dict[str, int]:
         """The run after which each folded table was folded last; the commit
         log records that in rows named ``<table>_base``."""
@@ -356,8 +375,7 @@ class Warehouse:
         schema = VERSION_SCHEMA if name == "order_versions" else WAREHOUSE[name].schema
         rows = before.withColumn("order_range", order_range()) if name == "order_versions" else before
         self.write_run(f"{name}_base", rows.select(*schema.names), last.run_id, ["order_range"] if name == "order_versions" else None)
-        full = T.StructType([*schema.fields, T.StructField("run", T.LongType())])
-        after = self.spark.read.schema(full).parquet(self.path(f"{name}_base")).where(F.col("run") == last.run_id).select(*before.columns)
+        after = self._read(f"{name}_base", schema).where(F.col("run") == last.run_id).select(*before.columns)
         held, now = checksum(before), checksum(after)
         if held != now:
             different = before.exceptAll(after).unionByName(after.exceptAll(before))
