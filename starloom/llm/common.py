@@ -11,6 +11,9 @@ from starloom.session import work_dir
 # most one row in LARGEST.
 LARGEST = 1000
 
+# Bits of the largest bitmap that is broadcast: 128 MB.
+MOST_BITS = 30
+
 # A column that tells rows apart, whatever their ids.
 ROW = "_row"
 
@@ -73,14 +76,23 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread:
                        *[F.coalesce(f"_top_{c}", f"_rest_{c}").alias(c) for c in values])
 
 
-def sieve(keys: DataFrame, key: str, bits: int = 23) -> DataFrame:
+def bits_for(keys: int) -> int:
+    """The size of a bitmap, as a power of two, of which ``keys`` hashes fill at most an eighth.
+
+    Beyond 2**27 keys it stays at ``MOST_BITS`` and fills up: more rows pass
+    the sieve than belong, which costs time but changes no result.
+    """
+    return min(MOST_BITS, max(23, (8 * keys).bit_length()))
+
+
+def sieve(keys: DataFrame, key: str, bits: int) -> DataFrame:
     """A bitmap of the hashes in column ``key``: at most ``2**bits / 32768`` rows of 4 KB."""
     slot = F.pmod(F.col(key), F.lit(1 << bits)) + 1
     return keys.groupBy(F.bitmap_bucket_number(slot).alias("_bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("_bits"))
 
 
-def sift(rows: DataFrame, key: Column, kept: DataFrame, bits: int = 23) -> DataFrame:
+def sift(rows: DataFrame, key: Column, kept: DataFrame, bits: int) -> DataFrame:
     """The rows whose hash ``key`` may be in the sieve ``kept``; a few others pass too."""
     slot = F.pmod(key, F.lit(1 << bits)) + 1
     at = F.bitmap_bit_position(slot)

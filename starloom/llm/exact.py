@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import ROW, join_groups, sieve, sift, texts, with_row_keys, without, written
+from starloom.llm.common import ROW, bits_for, join_groups, sieve, sift, texts, with_row_keys, without, written
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", prefix: int = 256) -> DataFrame:
@@ -18,16 +18,18 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     A first pass keeps each text's length and a hash of its first ``prefix``
     characters. Lengths that occur once drop out, then beginnings that occur
     once. Only the texts left are hashed as a whole. Survivors are recognised
-    by a bitmap of fixed size, so no text is shuffled.
+    by a bitmap that grows with the table, so no text is shuffled.
     """
     docs = texts(docs, id_col, text_col)
     length = F.octet_length("text").cast("long")
     start = F.xxhash64(length, F.substring("text", 1, prefix))
     brief = written(docs.select(length.alias("length"), start.alias("start")), "beginnings")
+    # A beginning that repeats has two rows or more.
+    bits = bits_for(brief.count() // 2)
     lengths = brief.groupBy("length").count().where("count > 1").select(F.xxhash64("length").alias("key"))
-    starts = (sift(brief, F.xxhash64("length"), sieve(lengths, "key"))
+    starts = (sift(brief, F.xxhash64("length"), sieve(lengths, "key", bits), bits)
               .groupBy("start").count().where("count > 1"))
-    alike = sift(docs.select("id", "text", start.alias("start")), F.col("start"), sieve(starts, "start"))
+    alike = sift(docs.select("id", "text", start.alias("start")), F.col("start"), sieve(starts, "start", bits), bits)
     hashed = written(alike.select("id", F.sha2("text", 256).alias("hash")), "hashes")
     groups = hashed.groupBy("hash").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).where("group_size > 1")
     found = join_groups(hashed, groups, "hash", "group_size", F.xxhash64("id"))

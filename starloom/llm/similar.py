@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import ROW, join_groups, sieve, sift, texts, with_row_keys, without, written
+from starloom.llm.common import ROW, bits_for, join_groups, sieve, sift, texts, with_row_keys, without, written
 from starloom.llm.graph import components
 from starloom.llm.shingles import NgramHasher
 
@@ -196,7 +196,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
     grouped = tiled(join_groups(groups, sizes, "root", "size", F.xxhash64("id")), "root", "size")
     grouped = grouped.join(sets.select(F.col("first").alias("id"), "copies"), "id")
-    wanted = sift(docs, F.xxhash64("id"), sieve(groups.select(F.xxhash64("id").alias("key")), "key")).dropDuplicates(["id"])
+    bits = bits_for(groups.count())
+    wanted = sift(docs, F.xxhash64("id"), sieve(groups.select(F.xxhash64("id").alias("key")), "key", bits), bits).dropDuplicates(["id"])
     verified = written(
         _sorted_by_tile(grouped.join(wanted, "id").select("id", "tile", "side", "copies", "text")).mapInArrow(
             lambda b: exact_links(b, n, threshold), "id long, other long, links long"), "verified")
