@@ -15,7 +15,7 @@ size is written by many tasks, and no row holds more than one element.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,27 +63,44 @@ def packet_rows(log: DataFrame, table: str) -> DataFrame:
     )
 
 
+def by_file(rows: DataFrame) -> DataFrame:
+    """Rows dealt out to the archive's files: by month of the check, and by position for large checks."""
+    return rows.withColumns({"check_month": F.date_format(CHECKED_AT, "yyyy-MM"), "file_no": F.floor(F.col(ROW_SEQ) / SPREAD)}).repartition(
+        "check_month", "file_no")
+
+
+def packet_objects(log: DataFrame, table: str) -> DataFrame:
+    """``packet_rows`` for ``write_packets``: with repeats, which it drops, and dealt out
+    before they are encoded, as columns take less room in a shuffle than texts."""
+    t = source(table)
+    return by_file(log).select(F.lit(t.name).alias("table_name"), CHECKED_AT, ROW_SEQ, json_object(t.schema).alias("json"), "check_month", "file_no")
+
+
 def packet_lines(rows: DataFrame) -> DataFrame:
     """The archive's lines for ``packet_rows``: ``table_name``, ``check``, ``row_seq`` and the ``value``,
-    an element with the array's bracket or comma around it."""
+    an element with the array's bracket or comma around it.
+
+    The ends of each check go to every task: polls every 15 minutes are 35,000 rows a year.
+    """
     ends = rows.groupBy("table_name", CHECKED_AT).agg(F.min(ROW_SEQ).alias("_first"), F.max(ROW_SEQ).alias("_last"))
     opens, closes = F.col(ROW_SEQ) == F.col("_first"), F.col(ROW_SEQ) == F.col("_last")
-    return rows.join(ends, ["table_name", CHECKED_AT]).select(
-        "table_name", F.date_format(CHECKED_AT, CHECK_LABEL_FORMAT).alias("check"), ROW_SEQ,
+    return rows.join(F.broadcast(ends), ["table_name", CHECKED_AT]).select(
+        *[c for c in ("check_month", "file_no") if c in rows.columns], "table_name", F.date_format(CHECKED_AT, CHECK_LABEL_FORMAT).alias("check"), ROW_SEQ,
         F.concat(F.when(opens, "[").otherwise(""), "json", F.when(closes, "]").otherwise(",")).alias("value"))
 
 
 def write_packets(rows: DataFrame, root: str) -> None:
-    """Write the packets of ``packet_rows``; checks without rows produce none.
+    """Write the packets of ``packet_rows`` or ``packet_objects``; checks without rows produce none.
 
     Lines read ``<check>\t<position>\t<value>`` and lie in text files by table
     and month of the check, as a file for every 15-minute check would be tiny.
     A month's lines are spread over several files by position. Writing a month
-    again replaces that month's folder only.
+    again replaces that month's folder only. Repeats of a line meet where it is
+    written, and are dropped there.
     """
-    lines = packet_lines(rows).withColumns({
-        "check_month": F.substring("check", 1, 7), "_spread": F.floor(F.col(ROW_SEQ) / SPREAD)})
-    (lines.repartition("table_name", "check_month", "_spread").sortWithinPartitions("table_name", "check_month", "check", ROW_SEQ)
+    one_line = Window.partitionBy("table_name", "check_month", "check", ROW_SEQ, "value", "file_no").orderBy("value")
+    (packet_lines(rows if "file_no" in rows.columns else by_file(rows)).withColumn("_nth", F.row_number().over(one_line)).where("_nth = 1")
+     .sortWithinPartitions("table_name", "check_month", "check", ROW_SEQ)
      .select("table_name", "check_month", F.concat_ws("\t", "check", F.col(ROW_SEQ).cast("string"), "value").alias("value"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "check_month").text(root))
 
