@@ -132,20 +132,25 @@ def import_packets(texts: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     t = source(table)
     inner = F.regexp_replace(F.regexp_replace("value", r"^\s*\[", ""), r"[,\]]\s*$", "")
     parsed = texts.withColumn("elements", F.from_json(F.concat(F.lit("["), inner, F.lit("]")), "array<string>"))
-    whole = F.col("elements").isNotNull() & F.col(CHECKED_AT).isNotNull() & F.col("first_row").isNotNull()
-    broken = parsed.where(~whole).select(
+    placed = F.col(CHECKED_AT).isNotNull() & F.col("first_row").isNotNull()
+    broken = parsed.where(~(placed & F.col("elements").isNotNull())).select(
         "packet", F.col("first_row").alias("position"), F.col("value").alias("element"), F.array(F.lit("not_json")).alias("reasons"))
-    elements = parsed.where(whole).select("packet", CHECKED_AT, "first_row", F.posexplode("elements").alias("pos", "element"))
+    elements = parsed.where(placed).select("packet", CHECKED_AT, "first_row", F.posexplode("elements").alias("pos", "element"))
     opts = {"timestampNTZFormat": IMPORT_TIMESTAMP_FORMAT, "mode": "PERMISSIVE"}
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in t.schema.fields])
+    # Exploding one struct keeps what was parsed: else Spark parses the element again for every column and check.
+    once = F.explode(F.array(F.struct(
+        F.from_json("element", t.schema, opts).alias("r"), F.from_json("element", as_text).alias("raw"),
+        F.json_object_keys("element").alias("keys"))))
     typed = elements.select(
-        "packet", CHECKED_AT, (F.col("first_row") + F.col("pos")).cast("int").alias(ROW_SEQ), "element",
-        F.from_json("element", t.schema, opts).alias("r"), F.json_object_keys("element").alias("_keys"))
-    reasons = [F.when(F.col("_keys").isNull(), F.lit("not_object"))]
+        "packet", CHECKED_AT, (F.col("first_row") + F.col("pos")).cast("int").alias(ROW_SEQ), "element", once.alias("p")).select(
+        "packet", CHECKED_AT, ROW_SEQ, "element", "p.*")
+    reasons = [F.when(F.col("keys").isNull(), F.lit("not_object"))]
     for f in t.schema.fields:
-        raw = F.get_json_object("element", f"$.{f.name}")
+        raw = F.col(f"raw.{f.name}")
         reasons.append(F.when(raw.isNotNull() & F.col(f"r.{f.name}").isNull(), F.lit(f"type:{f.name}")))
         if f.name == t.key:
-            reasons.append(F.when(F.col("_keys").isNotNull() & raw.isNull(), F.lit(f"missing:{f.name}")))
+            reasons.append(F.when(F.col("keys").isNotNull() & raw.isNull(), F.lit(f"missing:{f.name}")))
     judged = typed.withColumn("reasons", F.array_compact(F.array(*reasons)))
     good = judged.where(F.size("reasons") == 0).select(*[F.col(f"r.{c}").alias(c) for c in t.columns], CHECKED_AT, ROW_SEQ)
     bad = judged.where(F.size("reasons") > 0).select("packet", F.col(ROW_SEQ).alias("position"), "element", "reasons")
