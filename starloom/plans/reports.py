@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import analytics as A
-from starloom.operators.facts import fact_current
+from starloom.operators import facts
 from starloom.plans.star import Star, build_star
 from starloom.plans.warehouse import Warehouse
 from starloom.schemas import CHANGING_DIMENSIONS
@@ -26,7 +26,7 @@ class PublishedStar:
         self.dim_date = warehouse.dim_date()
 
     def current_facts(self) -> DataFrame:
-        return fact_current(self.warehouse.fact())
+        return facts.fact_current(self.warehouse.fact())
 
 
 def star(spark: SparkSession, source_dir: str, hi=None, warehouse: str | None = None) -> Star | PublishedStar:
