@@ -45,8 +45,11 @@ DIGIT = rf"\p{{N}}{_ranges(NEWER_DIGITS)}"
 SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTER}]+| ?[{DIGIT}]+| ?[^{SPACE}{LETTER}{DIGIT}]+"
          rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-# Words that a block of documents holds, if no single document has more.
-BLOCK = 1 << 22
+# Words that a block of documents holds, if no single document has more. Larger blocks repeat fewer
+# distinct words, but a task holds some 30 bytes for each word of one.
+BLOCK = 1 << 19
+# Tokens of documents that are put together at a time.
+SLICE = 1 << 18
 PACKED = "block long, part int, codes binary, sizes binary, data binary"
 
 
@@ -58,7 +61,7 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 def squeezed(numbers: np.ndarray) -> bytes:
     """Numbers below 2**32, compressed with their first bytes together, then their second ones, and so on."""
-    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes(), 3)
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T).ravel(), 3)
 
 
 def expanded(data: bytes) -> np.ndarray:
@@ -158,7 +161,7 @@ def _documents(ids: pa.Array, codes: np.ndarray, words: np.ndarray, parts: list)
     ends = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
     at = 0
     while at < len(ids):  # some documents at a time, for the memory
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] + (BLOCK >> 3), "right")) - 1)
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE, "right")) - 1)
         mine = codes[ends[at]: ends[to]]
         count = size[mine]
         total = np.concatenate([[0], np.cumsum(count)])
@@ -232,7 +235,7 @@ def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Recor
     for batch in batches:
         ends, at = np.asarray(batch.column(column).offsets), 0
         while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + (BLOCK >> 3), "right")) - 1)
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE, "right")) - 1)
             yield batch.slice(at, to - at)
             at = to
         pa.default_memory_pool().release_unused()

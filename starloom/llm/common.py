@@ -49,8 +49,18 @@ def with_row_keys(docs: DataFrame, id_col: str) -> DataFrame:
 
 
 def without(rows: DataFrame, gone: DataFrame, id_col: str) -> DataFrame:
-    """``rows`` whose ``id_col`` isn't an ``id`` of ``gone``."""
-    return rows.join(gone.select(F.col("id").alias("_gone")), F.col(id_col) == F.col("_gone"), "left_anti")
+    """``rows`` whose ``id_col`` isn't an ``id`` of ``gone``.
+
+    Rows that a bitmap of the ids in ``gone`` doesn't know stay where they are.
+    Only the others, hardly more than those that go, are shuffled to meet them.
+    """
+    # Numbers of another type have other hashes.
+    gone = written(gone.select(F.col("id").cast(rows.schema[id_col].dataType).alias("_gone")), "gone")
+    bits = bits_for(gone.count())
+    marks = sieve(gone.select(F.xxhash64("_gone").alias("key")), "key", bits)
+    known = sifted(rows, F.xxhash64(id_col), marks, bits)
+    return known.where("not _maybe").drop("_maybe").unionByName(
+        known.where("_maybe").drop("_maybe").join(gone, F.col(id_col) == F.col("_gone"), "left_anti"))
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, spread: Column) -> DataFrame:
@@ -94,9 +104,18 @@ def sieve(keys: DataFrame, key: str, bits: int) -> DataFrame:
 
 def sift(rows: DataFrame, key: Column, kept: DataFrame, bits: int) -> DataFrame:
     """The rows whose hash ``key`` may be in the sieve ``kept``; a few others pass too."""
+    return _in_sieve(rows, key, kept, bits, "inner").where("_maybe").drop("_maybe")
+
+
+def sifted(rows: DataFrame, key: Column, kept: DataFrame, bits: int) -> DataFrame:
+    """All ``rows``, with ``_maybe``: whether the hash ``key`` may be in the sieve ``kept``."""
+    return _in_sieve(rows, key, kept, bits, "left")
+
+
+def _in_sieve(rows: DataFrame, key: Column, kept: DataFrame, bits: int, how: str) -> DataFrame:
     slot = F.pmod(key, F.lit(1 << bits)) + 1
     at = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("_bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     bit = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (at % 8 + 1).cast("int"))
-    return (rows.join(F.broadcast(kept), F.bitmap_bucket_number(slot) == F.col("_bucket"))
-            .where(byte.bitwiseAND(bit) > 0).drop("_bucket", "_bits"))
+    return (rows.join(F.broadcast(kept), F.bitmap_bucket_number(slot) == F.col("_bucket"), how)
+            .withColumn("_maybe", F.coalesce(byte.bitwiseAND(bit) > 0, F.lit(False))).drop("_bucket", "_bits"))

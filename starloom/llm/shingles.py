@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 U64 = np.uint64
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-# Texts are hashed in groups of about so many bytes.
-CHUNK = 1 << 21
+# Texts are hashed in groups of about so many bytes. A task holds some sixty times as much.
+CHUNK = 1 << 17
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

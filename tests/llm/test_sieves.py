@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import common, exact
+from starloom.llm.shingles import NgramHasher
 
 
 def test_a_bitmap_grows_with_its_keys_up_to_a_bound():
@@ -31,3 +35,21 @@ def test_a_full_bitmap_changes_no_result(spark, monkeypatch):
     assert found() == expected
     monkeypatch.setattr(exact, "bits_for", lambda keys: 3)
     assert found() == expected
+
+
+def test_rows_are_left_out_by_ids_of_any_width(spark):
+    rows = spark.createDataFrame([(n if n else None, f"text {n}") for n in [*range(50), 7, 8]], "doc_id int, text string")
+    gone = spark.range(0, 50, 7)
+    expected = sorted(f"text {n}" for n in [*range(50), 7, 8] if n % 7 or not n)
+    assert sorted(r.text for r in common.without(rows, gone, "doc_id").collect()) == expected
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array([f"{n} " + "some words of a text " * 100 for n in range(2000)])
+    tracemalloc.start()
+    found = sum(len(grams) for grams in NgramHasher(5)(texts))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Five words in a circle start five n-grams, and the number one more.
+    assert found == 2000 * 6
+    assert most < 20e6
