@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from glob import glob
+
 import pytest
 
 from starloom.operators.versions import in_window
@@ -53,3 +55,14 @@ def test_many_runs_read_as_few_do(spark, scratch, monkeypatch):
     assert sorted(map(tuple, joined.fact().collect())) == named
     P.run_window(logs, joined, check(3))
     assert [r.sales_order_id for r in joined.fact().orderBy("sales_record_id").collect()] == [1, 2, 3]
+
+
+def test_a_load_writes_as_few_files_as_its_rows_need(spark, scratch):
+    orders = [row("sales_order", k, k) for k in range(1, 41)] + [row("sales_order", 50, 41, staff_id=9)]
+    wh = W.Warehouse(spark, f"{scratch}/wh")
+    P.run_window(Logs(spark, write_logs(spark, f"{scratch}/in", PARENTS | {"sales_order": orders})), wh, check(50))
+    assert (wh.fact().count(), wh.rejects().count(), wh.order_versions().count()) == (40, 1, 41)
+    run = W.run_id(check(50))
+    for table in ("fact_sales_order", "order_versions", "rejects"):
+        assert 1 <= len(glob(f"{scratch}/wh/{table}/run={run}/**/*.parquet", recursive=True)) <= 2
+    assert not glob(f"{scratch}/wh/_staged/*")
