@@ -81,7 +81,10 @@ def word_parts(words: pa.Array, parts: int) -> np.ndarray:
 
 
 def coded(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
-    """Replaces words by codes, smaller for more frequent ones, and lists each block's distinct words by part."""
+    """Replaces words by codes, smaller for more frequent ones, and lists each block's distinct words by part.
+
+    ``place`` tells which rows are read together: the codes of a block, or the words of a part from all blocks.
+    """
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         ends = np.asarray(batch.column(1).offsets)
@@ -94,7 +97,7 @@ def coded(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBa
             often = np.argsort(-np.bincount(codes, minlength=len(known)), kind="stable")
             rank = np.empty(len(often), dtype=np.uint32)
             rank[often] = np.arange(len(often), dtype=np.uint32)
-            rows = [(ids.to_pylist(), block, -1, squeezed(rank[codes]), squeezed(np.diff(ends[at: to + 1])), None)]
+            rows = [(ids.to_pylist(), block, block, -1, squeezed(rank[codes]), squeezed(np.diff(ends[at: to + 1])), None)]
             if len(known):
                 known = known.take(pa.array(often))
                 part = word_parts(known, parts)
@@ -103,11 +106,11 @@ def coded(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBa
                 for mine in np.split(order, cuts[1:]):
                     some = known.take(pa.array(mine))
                     sizes = np.asarray(pc.binary_length(some))
-                    rows.append((None, block, int(part[mine[0]]), squeezed(np.diff(mine, prepend=0)), squeezed(sizes),
+                    rows.append((None, int(part[mine[0]]), block, int(part[mine[0]]), squeezed(np.diff(mine, prepend=0)), squeezed(sizes),
                                  zstandard.compress(b"".join(some.to_pylist()), 3)))
             yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (
-                pa.list_(ids.type), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
-                ["ids", "block", "part", "codes", "sizes", "data"])
+                pa.list_(ids.type), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()), strict=True)],
+                ["ids", "place", "block", "part", "codes", "sizes", "data"])
             block, at = block + 1, to
             del ids, lists, words, codes, known, rank, rows
         del batch, ends
@@ -115,17 +118,15 @@ def coded(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBa
 
 
 def encoded_words(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """Replaces the words of each row by their tokens. Rows come sorted by part, which holds all rows of its words."""
+    """Replaces the words of each row by their tokens. The rows are those of one part, which holds all rows of its words."""
     import tiktoken
 
     whole = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-    now, known = None, {}
+    known = {}
     for batch in batches:
         data = []
         sizes_out = []
-        for part, sizes, text in zip(*(batch.column(c).to_pylist() for c in ("part", "sizes", "data")), strict=True):
-            if part != now:
-                now, known = part, {}
+        for sizes, text in zip(*(batch.column(c).to_pylist() for c in ("sizes", "data")), strict=True):
             text, ends, tokens = zstandard.decompress(text), np.cumsum(expanded(sizes)).tolist(), []
             start = 0
             for end in ends:
@@ -175,7 +176,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     """``id`` and ``tokens`` of each text, as the ranks encode each match of the split pattern.
 
     1. Each block of documents keeps, for every position, a code of the word there.
-    2. The blocks' distinct words are shuffled so that equal ones meet. Each is encoded once.
+    2. The blocks' distinct words are stored by part, so that equal ones meet without a shuffle. Each is encoded once.
     3. Their tokens return to the blocks and replace the codes, position by position.
 
     Rows hold many words in packed form, as a row for each position would take
@@ -187,15 +188,18 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     kind = docs.schema[id_col].dataType.simpleString()
     words = docs.select(F.col(id_col).alias("id"), F.regexp_extract_all(
         F.coalesce(F.col(text_col), F.lit("")), F.lit(SPLIT), F.lit(0)).alias("words"))
-    blocks = _bucketed(words.mapInArrow(lambda b: coded(b, parts), f"ids array<{kind}>, {PACKED}"), "block", parts)
-    distinct = blocks.where("part >= 0").drop("ids").repartition(parts, "part").sortWithinPartitions("part")
-    tokens = distinct.mapInArrow(lambda b: encoded_words(b, ranks), PACKED)
-    return blocks.where("part < 0").groupBy("block").cogroup(tokens.groupBy("block")).applyInArrow(
+    blocks = _bucketed(words.mapInArrow(lambda b: coded(b, parts), f"ids array<{kind}>, place long, {PACKED}"), "place", parts)
+
+    def tokens_of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return encoded_words(batches, ranks)
+
+    tokens = blocks.where("part >= 0").drop("ids").groupBy("place").applyInArrow(tokens_of_part, PACKED)
+    return blocks.where("part < 0").groupBy("place").cogroup(tokens.groupBy("block")).applyInArrow(
         reassembled, f"id {kind}, tokens array<int>")
 
 
 def _bucketed(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    """``df`` computed once and written to the shared folder in buckets, so that a join on ``key`` doesn't shuffle it.
+    """``df`` computed once and written to the shared folder in buckets, so that grouping by ``key`` doesn't shuffle it.
 
     Only a table of the catalog can have buckets; its entry is dropped at once, the files stay.
     """

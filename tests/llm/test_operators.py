@@ -259,6 +259,11 @@ def test_letters_and_digits_newer_than_the_virtual_machine(spark, ranks):
     assert len(made) > 90 and all(found[i].tokens == library.encode_ordinary(text) for i, text in made.items())
 
 
+def test_words_are_stored_by_part_and_only_tokens_shuffled(docs, ranks):
+    plan = byte_bpe.encode(docs, ranks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange hashpartitioning(block" in plan
+
+
 def test_tokens_of_odd_rows(odd_docs, empty, ranks):
     assert byte_bpe.encode(odd_docs, ranks).count() == len(ODD) and byte_bpe.encode(empty, ranks).count() == 0
 
