@@ -9,7 +9,7 @@ from starloom.plans.star import build_star
 from starloom.schemas import CHECKED_AT, source
 from starloom.sources import packets
 from starloom.sources.logs import Logs
-from tests.few_rows import PARENTS, row, write_logs
+from tests.few_rows import PARENTS, check, row, write_logs
 
 
 def test_orders_are_judged_without_being_dealt_out_by_currency(spark, scratch, monkeypatch):
@@ -29,6 +29,14 @@ def test_orders_are_judged_without_being_dealt_out_by_currency(spark, scratch, m
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_current_orders_are_found_with_one_shuffle_by_order(spark, scratch):
+    orders = [row("sales_order", 1, 1), row("sales_order", 1, 2, units_sold=7), row("sales_order", 1, 3, units_sold=7, last_updated=check(2)),
+              row("sales_order", 2, 1)]
+    current = build_star(Logs(spark, write_logs(spark, scratch, PARENTS | {"sales_order": orders}))).current_facts()
+    assert current._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(sales_order_id") == 1
+    assert {r.sales_order_id: r.units_sold for r in current.collect()} == {1: 7, 2: 5}
+
+
 def test_packet_elements_are_not_parsed_for_every_column(spark):
     texts = spark.createDataFrame([("currency/1", 0, "[]")], "packet string, first_row int, value string").withColumn(
         CHECKED_AT, F.lit("2024-01-01").cast("timestamp_ntz"))
